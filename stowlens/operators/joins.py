@@ -1,0 +1,26 @@
+"""Join helpers for dimension lookups.
+
+A lookup joins a large fact side to a dimension keyed by the join columns. The
+dimension is broadcast only when its size is known to be small: either an explicit
+row bound is checked with a count, or Spark's own size check decides (the static
+planner from file statistics, adaptive execution from the measured shuffle output).
+Beyond the bound the join is a shuffle join, where adaptive skew handling splits
+the partitions of hot keys such as one very large facility.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup_join(big: DataFrame, dim: DataFrame, keys: list[str], how: str = "left",
+                max_broadcast_rows: int | None = None) -> DataFrame:
+    """Join `big` to the dimension `dim` on `keys`.
+
+    With ``max_broadcast_rows`` the dimension is counted first and broadcast only
+    when it has at most that many rows; without it Spark's size checks decide.
+    """
+    if max_broadcast_rows is not None and dim.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(dim), keys, how)
+    return big.join(dim, keys, how)
