@@ -279,3 +279,183 @@ def market_changes_by_run(spark: SparkSession, root: str, k: int = 15) -> DataFr
     out = S.market_changes(D.changed_units(delta_history(Dataset(spark, root))), k, by=["run_id"])
     return out.select("run_id", "rank", "market_key", "units_changed", "median_absolute_change",
                       "median_percent_change")
+
+
+# ---------------------------------------------------------------- landed inputs
+
+
+def _new_run(spark: SparkSession, root: str):
+    from stowlens.plans.newrun import NewRun
+
+    return NewRun(Dataset(spark, root))
+
+
+def _all_page_facts(ds: Dataset):
+    from stowlens.operators import extract as X
+    from stowlens.sources.pages import page_facts
+
+    return page_facts(ds.pages), X.run_dates(ds.ledger())
+
+
+def sitemap_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Every location URL in the fetched sitemap documents, in document order."""
+    from stowlens.sources.sitemaps import sitemap_urls as urls
+
+    return urls(Dataset(spark, root).sitemaps)
+
+
+def discover_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Discovered facility rows of the new run from each company's URL grammar."""
+    return _new_run(spark, root).discovered.drop("run_id")
+
+
+def jsonld_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The structured-data objects of every landed page."""
+    from stowlens.operators import extract as X
+    from stowlens.sources.pages import page_facts
+
+    facts = page_facts(Dataset(spark, root).pages)
+    return facts.select(*X.PAGE_KEYS, F.explode("ld_objects").alias("o")).select(
+        *X.PAGE_KEYS, F.col("o.position").cast("bigint").alias("position"),
+        F.col("o.ld_type").alias("ld_type"), F.col("o.object_json").alias("object_json"))
+
+
+def embedded_units(spark: SparkSession, root: str) -> DataFrame:
+    """Offers from the embedded page state of the first company's pages."""
+    from stowlens.operators import extract as X
+
+    facts, dates = _all_page_facts(Dataset(spark, root))
+    return X.embedded_units(facts, dates).drop("_order", "fetched_at")
+
+
+def hybrid_card_units(spark: SparkSession, root: str) -> DataFrame:
+    """Offers from the first company's visible unit cards, gaps filled from embedded offers."""
+    from stowlens.operators import extract as X
+
+    facts, dates = _all_page_facts(Dataset(spark, root))
+    return X.hybrid_card_units(facts, dates).drop("_order", "fetched_at")
+
+
+def attribute_card_units(spark: SparkSession, root: str) -> DataFrame:
+    """Offers from the second company's cards, with the page's admin fee on each row."""
+    from stowlens.operators import extract as X
+
+    facts, dates = _all_page_facts(Dataset(spark, root))
+    return X.attribute_card_units(facts, dates).drop("_order", "fetched_at")
+
+
+def coded_card_units(spark: SparkSession, root: str) -> DataFrame:
+    """Offers from the third company's cards, decoding feature letter codes."""
+    from stowlens.operators import extract as X
+
+    facts, dates = _all_page_facts(Dataset(spark, root))
+    return X.coded_card_units(facts, dates).drop("_order", "fetched_at")
+
+
+def choose_page_variant(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed page variant each facility URL's offers come from."""
+    from stowlens.operators import extract as X
+
+    facts, dates = _all_page_facts(Dataset(spark, root))
+    return X.choose_page_variant(facts, X.embedded_units(facts, dates))
+
+
+def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Discovered facilities of the new run whose page could not be used."""
+    return _new_run(spark, root).failures
+
+
+def extract_raw_units(spark: SparkSession, root: str) -> DataFrame:
+    """All raw offers of the new run, per discovered facility, through the chosen page."""
+    return _new_run(spark, root).raw_units
+
+
+def enrich_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Discovered facilities overlaid with their page's structured data."""
+    return _new_run(spark, root).enriched.drop("discovery_order")
+
+
+def facility_universe(spark: SparkSession, root: str) -> DataFrame:
+    """One facility row per key for the new run."""
+    return _new_run(spark, root).universe
+
+
+def normalize_new_run(spark: SparkSession, root: str) -> DataFrame:
+    """The new run's offers normalized with this run's facility rows."""
+    return _new_run(spark, root).normalized
+
+
+def new_run_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """The new run's offers diffed against its baseline run from stored history."""
+    nr = _new_run(spark, root)
+    previous = nr.ds.baseline_of(nr.run_id)
+    if nr.run_id is None or previous is None:
+        return D.empty_deltas(spark)
+    return D.weekly_deltas(nr.normalized, nr.ds.normalized_run(previous), nr.run_id, previous)
+
+
+def upsert_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """The stored facility dimension with the new run's facility rows merged in."""
+    from stowlens.operators import facilities as FAC
+
+    nr = _new_run(spark, root)
+    return FAC.upsert_facilities(nr.ds.registry, nr.universe)
+
+
+def deactivate_missing(spark: SparkSession, root: str) -> DataFrame:
+    """The stored dimension with facilities no longer listed by a successful discovery inactive."""
+    from stowlens.operators import facilities as FAC
+
+    nr = _new_run(spark, root)
+    return FAC.deactivate_missing(nr.ds.registry, nr.discovered, nr.discovery_ok)
+
+
+def refresh_facility_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The next facility dimension version: discover, enrich, upsert, deactivate missing."""
+    from stowlens.operators import facilities as FAC
+
+    nr = _new_run(spark, root)
+    merged = FAC.upsert_facilities(nr.ds.registry, nr.universe)
+    return FAC.deactivate_missing(merged, nr.discovered, nr.discovery_ok)
+
+
+def overlap_markets(spark: SparkSession, root: str, max_markets: int | None = None) -> DataFrame:
+    """Markets of the new run's discovered facilities where at least two companies meet."""
+    from stowlens.operators import facilities as FAC
+
+    return FAC.overlap_markets(_new_run(spark, root).discovered, max_markets)
+
+
+def sample_facilities(spark: SparkSession, root: str, n: int = 5, max_markets: int | None = 2) -> DataFrame:
+    """A deterministic per-company sample of the new run's discovered facilities."""
+    from stowlens.operators import facilities as FAC
+
+    return FAC.sample_facilities(_new_run(spark, root).discovered, n, max_markets)
+
+
+def _coverage(nr) -> DataFrame:
+    from stowlens.operators import facilities as FAC
+    from stowlens.plans.runjob import coverage
+
+    return coverage(nr.spark, FAC.COMPANIES, nr.discovered, nr.chosen, nr.raw_units, nr.failures)
+
+
+def coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: facilities discovered, scraped and failed, and offer rows captured."""
+    return _coverage(_new_run(spark, root))
+
+
+def run_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The new run's five closing counters and whether an error summary is due."""
+    from stowlens.plans.runjob import run_totals as totals
+
+    nr = _new_run(spark, root)
+    return totals(nr.run_id, nr.discovered, nr.discovered, _coverage(nr), nr.raw_units)
+
+
+def run_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """What the new run was asked to do and the data-quality notes it raised."""
+    from stowlens.plans.runjob import run_manifest as manifest
+
+    nr = _new_run(spark, root)
+    return manifest(nr.run_id, nr.state, nr.sitemaps, nr.discovery_ok, nr.failures)
