@@ -126,8 +126,10 @@ class NewRun:
     def enriched(self) -> DataFrame:
         return self.enriched_for(self.discovered)
 
-    def universe_for(self, discovered: DataFrame) -> DataFrame:
-        return FAC.facility_universe(discovered, self.enriched_for(discovered))
+    def universe_for(self, discovered: DataFrame, selected: DataFrame | None = None) -> DataFrame:
+        """Discovered rows combined with the enriched rows of the selected facilities."""
+        selected = discovered if selected is None else selected
+        return FAC.facility_universe(discovered, self.enriched_for(selected))
 
     @cached_property
     def universe(self) -> DataFrame:

@@ -459,3 +459,170 @@ def run_manifest(spark: SparkSession, root: str) -> DataFrame:
 
     nr = _new_run(spark, root)
     return manifest(nr.run_id, nr.state, nr.sitemaps, nr.discovery_ok, nr.failures)
+
+
+# ------------------------------------------------------------ stored-history jobs
+
+
+def _store(spark: SparkSession, label: str):
+    from stowlens.session import new_work_path
+    from stowlens.sources.store import HistoryStore
+
+    return HistoryStore(spark, new_work_path(spark, label))
+
+
+def weekly_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """Process the new full run end to end and return its closing ledger record.
+
+    Outputs go to a fresh store under the session's checkpoint folder.
+    """
+    from stowlens.plans.weekly import process_run
+
+    return process_run(Dataset(spark, root), _store(spark, "weekly-full-run"))
+
+
+def sampled_dry_run(spark: SparkSession, root: str, n: int = 5, max_markets: int = 2) -> DataFrame:
+    """The sampled dry-run variant over the landed pages: n facilities per company.
+
+    Its run id is derived from the landed run's id and its request time is the
+    landed run's, so the result is reproducible.
+    """
+    import hashlib
+
+    from stowlens.plans.weekly import process_run
+
+    ds = Dataset(spark, root)
+    landed = ds.new_run_id()
+    run_id = hashlib.sha1(f"sampled:{landed}".encode()).hexdigest()[:12]
+    requested = ds.new_run_state().select("requested_at").first()["requested_at"]
+    return process_run(ds, _store(spark, "sampled-dry-run"), run_id=run_id, mode=R.SAMPLED, sample_size=n,
+                       max_markets=max_markets, dry_run=True, requested_at=requested)
+
+
+def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the new run after its offers were stored, restart it with the same run id,
+    and return the stored offer rows of that run."""
+    from stowlens.plans.weekly import RunStopped, process_run
+    from stowlens.sources.store import OFFERS
+
+    ds = Dataset(spark, root)
+    store = _store(spark, "rerun-after-stop")
+    try:
+        process_run(ds, store, stop_after="offers")
+    except RunStopped:
+        pass
+    process_run(Dataset(spark, root), store)
+    run_id = ds.new_run_id()
+    return store.read(OFFERS).where(F.col("run_id") == F.lit(run_id))
+
+
+def append_history(spark: SparkSession, root: str) -> DataFrame:
+    """Append the new run's offers to a copy of the history twice (the second time as a
+    retry) and return the stored table: the retry adds nothing."""
+    from stowlens.sources.store import OFFERS
+
+    ds = Dataset(spark, root)
+    store = _store(spark, "append-history")
+    store.append(OFFERS, ds.history)
+    new_rows = _new_run(spark, root).raw_units
+    store.append(OFFERS, new_rows)
+    store.append(OFFERS, new_rows)
+    return store.read(OFFERS)
+
+
+def backfill_normalized_history(spark: SparkSession, root: str) -> DataFrame:
+    """Normalize the whole stored offer history into the partitioned normalized table
+    (a rerun replaces partitions) and return the table."""
+    from stowlens.sources.store import NORMALIZED
+
+    store = _store(spark, "normalized-history")
+    store.append(NORMALIZED, Dataset(spark, root).normalized_history())
+    return store.read(NORMALIZED)
+
+
+def backfill_weekly_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the whole weekly-delta history, every completed run against its own
+    baseline, into the run-partitioned delta table and return the table."""
+    from stowlens.sources.store import DELTAS
+
+    store = _store(spark, "delta-history")
+    store.append(DELTAS, delta_history(Dataset(spark, root)))
+    return store.read(DELTAS)
+
+
+def _write_report(store, date: str, run_name: str, offers: DataFrame, changed: DataFrame,
+                  coverage_df: DataFrame) -> None:
+    tables = {
+        "company_summary": S.company_summary(offers),
+        "size_bucket_summary": S.size_bucket_summary(offers),
+        "company_size_summary": S.company_size_summary(offers),
+        "state_summary": S.state_summary(offers, 15),
+        "msa_summary": S.msa_summary(offers, 15),
+        "company_changes": S.company_changes(changed),
+        "market_changes": S.market_changes(changed, 15),
+        "top_movers": S.top_movers(changed, 10),
+        "peer_comparison": S.peer_comparison(offers),
+        "coverage": coverage_df,
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(store.report_path(date, run_name, name))
+
+
+def _run_coverage(normalized: DataFrame) -> DataFrame:
+    return normalized.groupBy("company").agg(
+        F.count_distinct("facility_id").alias("facilities"), F.count(F.lit(1)).alias("offer_rows"))
+
+
+def report_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the analyst report of the latest completed full run from stored history;
+    writes its tables under the report date and run id and returns the headline rows."""
+    ds = Dataset(spark, root)
+    current, previous = _report_pair(ds, None, None)
+    normalized = ds.normalized_run(current)
+    offers = S.priced(normalized)
+    deltas = (D.weekly_deltas(normalized, ds.normalized_run(previous), current, previous)
+              if current and previous else D.empty_deltas(spark))
+    changed = D.changed_units(deltas)
+    if current is not None:
+        report_date = ds.run_offers(current).agg(F.max("scrape_date")).first()[0]
+        _write_report(_store(spark, "report-latest"), str(report_date), current, offers, changed,
+                      _run_coverage(normalized))
+    return S.takeaways(S.company_summary(offers), changed, S.top_peer_premiums(S.peer_comparison(offers), 20))
+
+
+def report_between_runs(spark: SparkSession, root: str, current: str | None = None,
+                        previous: str | None = None) -> DataFrame:
+    """Compare two stored runs: recompute their deltas without storing them, write the
+    report tables under a ``_vs_<previous>`` name and return the deltas."""
+    ds = Dataset(spark, root)
+    current, previous = _report_pair(ds, current, previous)
+    if current is None or previous is None:
+        return D.empty_deltas(spark)
+    normalized = ds.normalized_run(current)
+    deltas = D.weekly_deltas(normalized, ds.normalized_run(previous), current, previous)
+    report_date = ds.run_offers(current).agg(F.max("scrape_date")).first()[0]
+    _write_report(_store(spark, "report-between"), str(report_date), f"{current}_vs_{previous}",
+                  S.priced(normalized), D.changed_units(deltas), _run_coverage(normalized))
+    return deltas
+
+
+def validate_offer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored offers that break the record rules, with the first failed rule; good
+    rows are written onward and bad rows to a quarantine table."""
+    from stowlens.operators.quality import split_offers
+    from stowlens.sources.store import OFFERS, QUARANTINE
+
+    ds = Dataset(spark, root)
+    good, bad = split_offers(ds.history.distinct(), ds.run_records)
+    store = _store(spark, "validated-history")
+    store.append(OFFERS, good)
+    bad.write.mode("overwrite").partitionBy("run_id").parquet(store.path(QUARANTINE))
+    return spark.read.schema(bad.schema).parquet(store.path(QUARANTINE)).select(*bad.columns)
+
+
+def export_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the new run's tables in the dated ``<area>/<date>/<run_id>/<name>.<format>``
+    layout and list what was written, with row counts read back."""
+    from stowlens.plans.export import export_new_run
+
+    return export_new_run(_new_run(spark, root), _store(spark, "export").root)

@@ -20,12 +20,14 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stowlens") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stowlens",
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
