@@ -112,3 +112,62 @@ def new_run(ledger: DataFrame, sitemaps: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == RUNNING).join(
         sitemaps.select("run_id").distinct(), "run_id", "left_semi"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the ledger operators return; the tests compare the Spark jobs with it.
+
+RUN_STATES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id
+    ORDER BY completed_at DESC NULLS LAST, status DESC NULLS LAST, notes DESC NULLS LAST) AS rn
+  FROM crawl_run_log)
+WHERE rn = 1
+"""
+
+COMPLETED_FULL_RUNS_SQL = f"""
+WITH ledger AS ({RUN_STATES_SQL})
+SELECT *, CAST(row_number() OVER (ORDER BY completed_at DESC, run_id) AS BIGINT) AS rank
+FROM ledger
+WHERE status = 'completed' AND crawl_mode = 'full_universe'
+"""
+
+LATEST_COMPLETED_FULL_RUN_SQL = f"""
+SELECT * EXCLUDE (rank) FROM ({COMPLETED_FULL_RUNS_SQL}) WHERE rank = 1
+"""
+
+NEW_RUN_BASELINE_SQL = f"""
+WITH ledger AS ({RUN_STATES_SQL}),
+cur AS (
+  SELECT * FROM ledger
+  WHERE status = 'running' AND run_id IN (SELECT run_id FROM sitemap_docs)),
+run_dates AS (SELECT DISTINCT run_id, scrape_date FROM unit_offer_history),
+candidates AS (
+  SELECT c.run_id, p.run_id AS previous_run_id, p.completed_at
+  FROM cur c
+  JOIN ledger p
+    ON p.crawl_mode = c.crawl_mode AND p.status = 'completed' AND p.run_id <> c.run_id
+   AND p.completed_at < c.requested_at
+  WHERE p.run_id IN (SELECT run_id FROM run_dates)
+    AND NOT EXISTS (
+      SELECT 1 FROM run_dates d
+      WHERE d.run_id = p.run_id AND d.scrape_date = CAST(timezone('UTC', c.requested_at) AS DATE)))
+SELECT c.run_id, arg_max(k.previous_run_id, k.completed_at) AS previous_run_id
+FROM cur c LEFT JOIN candidates k ON k.run_id = c.run_id
+GROUP BY c.run_id
+"""
+
+REPORT_RUN_SQL = f"""
+WITH ledger AS ({RUN_STATES_SQL})
+SELECT run_id FROM ledger
+WHERE status = 'completed' AND crawl_mode = 'full_universe'
+  AND run_id IN (SELECT run_id FROM unit_offer_history)
+ORDER BY completed_at DESC, run_id
+LIMIT 1
+"""
+
+REPORT_RUN_SNAPSHOT_SQL = f"""
+SELECT DISTINCT * FROM unit_offer_history
+WHERE run_id = ({REPORT_RUN_SQL})
+"""
