@@ -54,13 +54,31 @@ def contains_any(text: Column, words) -> Column:
 
 
 def round_half_even_exact(x: Column, places: int) -> Column:
-    """Round a double to `places` decimals the way Python's round() does.
+    """Round a double to `places` decimals the way Python's round() does: the result
+    is the double nearest to the exact binary value rounded half-even.
 
-    Ties go to even on the exact binary value, which Java's DecimalFormat also uses.
+    With y = |x| * 10^places, the product is split into its rounded value p and the
+    exact rounding error e (Dekker's product, plain double arithmetic), so the side
+    of the nearest half-integer that y lies on is decided exactly.
     """
-    pattern = "0." + "0" * places
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-        F.call_function("format_number", x, F.lit(pattern)).try_cast("double")
+    scale = float(10 ** places)
+    a = F.abs(x)
+    p = a * F.lit(scale)
+    split = F.lit(134217729.0) * a
+    a_hi = split - (split - a)
+    a_lo = a - a_hi
+    err = (a_hi * F.lit(scale) - p) + a_lo * F.lit(scale)
+    q = F.floor(p).cast("double")
+    diff = (p - (q + F.lit(0.5))) + err
+    even = (q % F.lit(2.0)) == F.lit(0.0)
+    rounded = F.when(diff > 0, q + 1).when(diff < 0, q).when(even, q).otherwise(q + 1)
+    exact = F.when(x < 0, -rounded / F.lit(scale)).otherwise(rounded / F.lit(scale))
+    plain = F.call_function("format_number", x, F.lit("0." + "0" * places)).try_cast("double")
+    return (
+        F.when(x.isNull(), F.lit(None).cast("double"))
+        .when(F.isnan(x) | (a == F.lit(float("inf"))), x)
+        .when(a >= F.lit(1e9), plain)
+        .otherwise(exact)
     )
 
 
