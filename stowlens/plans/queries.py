@@ -626,3 +626,41 @@ def export_run(spark: SparkSession, root: str) -> DataFrame:
     from stowlens.plans.export import export_new_run
 
     return export_new_run(_new_run(spark, root), _store(spark, "export").root)
+
+
+# ------------------------------------------------------------------- streaming
+
+
+def _table_glob(root: str, name: str) -> str:
+    """A path that a file stream can list whether the table is one file or a folder."""
+    return f"{root.rstrip('/')}/{name}.parq[u]et"
+
+
+def stream_normalize_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Normalize the offer history as a stream of appended raw rows, then return the
+    sink: exact repeats count once even across batches and restarts."""
+    from stowlens.session import new_work_path
+    from stowlens.streaming.offers import read_normalized, start_normalizing
+
+    ds = Dataset(spark, root)
+    work = new_work_path(spark, "stream-normalize")
+    query = start_normalizing(spark, _table_glob(root, "unit_offer_history"), ds.facilities(),
+                              f"{work}/sink", f"{work}/checkpoint")
+    query.awaitTermination()
+    return read_normalized(spark, f"{work}/sink")
+
+
+def stream_page_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Extract raw offers as landed pages arrive, then return the drained sink's offers;
+    failed pages land in the sink's failure table."""
+    from stowlens.operators import extract as X
+    from stowlens.session import new_work_path
+    from stowlens.streaming.pages import PageStreamSink, start_extracting
+
+    nr = _new_run(spark, root)
+    work = new_work_path(spark, "stream-pages")
+    sink = PageStreamSink(spark, f"{work}/sink", nr.discovered, X.run_dates(nr.ds.ledger()))
+    query = start_extracting(spark, _table_glob(root, "landed_pages"), sink, f"{work}/checkpoint")
+    query.awaitTermination()
+    sink.settle_unseen()
+    return sink.offers()
