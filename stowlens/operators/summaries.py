@@ -108,62 +108,71 @@ SUMMARY_COLUMNS = ["section", "metric", "dimension_value", "company", "normalize
 def snapshot_summary(offers: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One long metric table: company (four metrics), size bucket, company and bucket,
     state and metro area (median price each). NULL group keys and empty metro areas
-    are dropped."""
+    are dropped.
+
+    All five groupings come from one pass: a single grouping-sets aggregation
+    (Spark expands each row once per set before the partial aggregation), then one
+    explode into metric rows.
+    """
     by = by or []
-    null = F.lit(None).cast("string")
-    company = company_summary(offers, by)
-    company_long = company.select(
-        *by,
-        F.lit("company").alias("section"),
-        F.col("company").alias("dimension_value"),
-        F.col("company"),
-        null.alias("normalized_size_bucket"),
-        null.alias("state"),
-        F.col("median_best_visible_price_monthly"),
-        F.col("average_best_visible_price_monthly"),
-        F.col("median_price_per_sqft_month"),
-        F.col("promo_incidence"),
-    ).unpivot(
-        [*by, "section", "dimension_value", "company", "normalized_size_bucket", "state"],
-        ["median_best_visible_price_monthly", "average_best_visible_price_monthly",
-         "median_price_per_sqft_month", "promo_incidence"],
-        "metric", "value",
+    keys = ["company", "normalized_size_bucket", "state", "msa"]
+    sets = [[*by, "company"], [*by, "normalized_size_bucket"], [*by, "company", "normalized_size_bucket"],
+            [*by, "state"], [*by, "msa"]]
+    agg = offers.groupingSets(sets, *by, *keys).agg(
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
+        _median(PRICE).alias("_median_price"),
+        F.avg(PRICE).alias("_avg_price"),
+        _median(PPSF).alias("_median_ppsf"),
+        F.avg(F.col("promo_flag").cast("double")).alias("_promo"),
     )
-    metric = F.lit("median_best_visible_price_monthly").alias("metric")
-    bucket = (
-        offers.where(F.col("normalized_size_bucket").isNotNull())
-        .groupBy(*by, "normalized_size_bucket").agg(_median(PRICE).alias("value"))
-        .select(*by, F.lit("size_bucket").alias("section"), metric,
-                F.col("normalized_size_bucket").alias("dimension_value"), null.alias("company"),
-                F.col("normalized_size_bucket"), null.alias("state"), "value")
+    g = {k: F.col(f"_g_{k}") == 0 for k in keys}
+    section = (
+        F.when(g["company"] & g["normalized_size_bucket"], F.lit("company_size_bucket"))
+        .when(g["company"], F.lit("company"))
+        .when(g["normalized_size_bucket"], F.lit("size_bucket"))
+        .when(g["state"], F.lit("state"))
+        .otherwise(F.lit("msa"))
     )
-    company_bucket = (
-        offers.where(F.col("company").isNotNull() & F.col("normalized_size_bucket").isNotNull())
-        .groupBy(*by, "company", "normalized_size_bucket").agg(_median(PRICE).alias("value"))
-        .select(*by, F.lit("company_size_bucket").alias("section"), metric,
-                F.concat(F.col("company"), F.lit("|"), F.col("normalized_size_bucket")).alias("dimension_value"),
-                F.col("company"), F.col("normalized_size_bucket"), null.alias("state"), "value")
+    keep = (
+        F.when(F.col("section") == "company", F.col("company").isNotNull())
+        .when(F.col("section") == "size_bucket", F.col("normalized_size_bucket").isNotNull())
+        .when(F.col("section") == "company_size_bucket",
+              F.col("company").isNotNull() & F.col("normalized_size_bucket").isNotNull())
+        .when(F.col("section") == "state", F.col("state").isNotNull())
+        .otherwise(F.col("msa").isNotNull() & (F.col("msa") != ""))
     )
-    state = (
-        offers.where(F.col("state").isNotNull())
-        .groupBy(*by, "state").agg(_median(PRICE).alias("value"))
-        .select(*by, F.lit("state").alias("section"), metric, F.col("state").alias("dimension_value"),
-                null.alias("company"), null.alias("normalized_size_bucket"), F.col("state"), "value")
+    dimension = (
+        F.when(F.col("section") == "company", F.col("company"))
+        .when(F.col("section") == "size_bucket", F.col("normalized_size_bucket"))
+        .when(F.col("section") == "company_size_bucket",
+              F.concat(F.col("company"), F.lit("|"), F.col("normalized_size_bucket")))
+        .when(F.col("section") == "state", F.col("state"))
+        .otherwise(F.col("msa"))
     )
-    msa = (
-        offers.where(F.col("msa").isNotNull() & (F.col("msa") != ""))
-        .groupBy(*by, "msa").agg(_median(PRICE).alias("value"))
-        .select(*by, F.lit("msa").alias("section"), metric, F.col("msa").alias("dimension_value"),
-                null.alias("company"), null.alias("normalized_size_bucket"), null.alias("state"), "value")
-    )
-    cols = [*by, *SUMMARY_COLUMNS]
-    return (
-        company_long.select(*cols)
-        .unionByName(bucket.select(*cols))
-        .unionByName(company_bucket.select(*cols))
-        .unionByName(state.select(*cols))
-        .unionByName(msa.select(*cols))
+
+    def metric(name: str, value: str) -> Column:
+        return F.struct(F.lit(name).alias("metric"), F.col(value).cast("double").alias("value"))
+
+    metrics = F.when(F.col("section") == "company", F.array(
+        metric("median_best_visible_price_monthly", "_median_price"),
+        metric("average_best_visible_price_monthly", "_avg_price"),
+        metric("median_price_per_sqft_month", "_median_ppsf"),
+        metric("promo_incidence", "_promo"),
+    )).otherwise(F.array(metric("median_best_visible_price_monthly", "_median_price")))
+    null = F.lit(None).cast("string")
+    rows = agg.withColumn("section", section).where(keep).select(
+        *by,
+        "section",
+        dimension.alias("dimension_value"),
+        F.when(F.col("section").isin("company", "company_size_bucket"), F.col("company")).otherwise(null)
+        .alias("company"),
+        F.when(F.col("section").isin("size_bucket", "company_size_bucket"), F.col("normalized_size_bucket"))
+        .otherwise(null).alias("normalized_size_bucket"),
+        F.when(F.col("section") == "state", F.col("state")).otherwise(null).alias("state"),
+        F.explode(metrics).alias("_m"),
     )
+    return rows.select(*by, "section", F.col("_m.metric").alias("metric"), "dimension_value", "company",
+                       "normalized_size_bucket", "state", F.col("_m.value").alias("value"))
 
 
 def peer_comparison(offers: DataFrame, by: list[str] | None = None) -> DataFrame:

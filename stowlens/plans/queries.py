@@ -20,6 +20,7 @@ from stowlens.operators import normalize as N
 from stowlens.operators import runs as R
 from stowlens.operators import summaries as S
 from stowlens.plans.context import Dataset
+from stowlens.session import materialize
 
 # ----------------------------------------------------------------- normalization
 
@@ -143,7 +144,9 @@ def weekly_deltas(spark: SparkSession, root: str, current: str | None = None,
     current, previous = _report_pair(ds, current, previous)
     if current is None or previous is None:
         return D.empty_deltas(spark)
-    return D.weekly_deltas(ds.normalized_run(current), ds.normalized_run(previous), current, previous)
+    # Each side feeds three joins (pairs, new, removed), so it is computed once.
+    return D.weekly_deltas(materialize(ds.normalized_run(current)), materialize(ds.normalized_run(previous)),
+                           current, previous)
 
 
 def weekly_deltas_cheapest(spark: SparkSession, root: str, current: str | None = None,
@@ -153,8 +156,8 @@ def weekly_deltas_cheapest(spark: SparkSession, root: str, current: str | None =
     current, previous = _report_pair(ds, current, previous)
     if current is None or previous is None:
         return D.empty_deltas(spark)
-    return D.weekly_deltas(D.cheapest_per_key(ds.normalized_run(current)),
-                           D.cheapest_per_key(ds.normalized_run(previous)), current, previous)
+    return D.weekly_deltas(materialize(D.cheapest_per_key(ds.normalized_run(current))),
+                           materialize(D.cheapest_per_key(ds.normalized_run(previous))), current, previous)
 
 
 def changed_units(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +268,7 @@ def delta_history(ds: Dataset) -> DataFrame:
     pairs = R.baselines(ledger, current, run_dates).where(F.col("previous_run_id").isNotNull())
     needed = pairs.select("run_id").union(pairs.select(F.col("previous_run_id").alias("run_id"))).distinct()
     raw = ds.history.join(needed, "run_id", "left_semi").distinct()
-    normalized = N.normalize_offers(raw, ds.facilities())
+    normalized = materialize(N.normalize_offers(raw, ds.facilities()))
     return D.diff_run_pairs(normalized, pairs)
 
 
@@ -391,7 +394,8 @@ def new_run_deltas(spark: SparkSession, root: str) -> DataFrame:
     previous = nr.ds.baseline_of(nr.run_id)
     if nr.run_id is None or previous is None:
         return D.empty_deltas(spark)
-    return D.weekly_deltas(nr.normalized, nr.ds.normalized_run(previous), nr.run_id, previous)
+    return D.weekly_deltas(materialize(nr.normalized), materialize(nr.ds.normalized_run(previous)),
+                           nr.run_id, previous)
 
 
 def upsert_facilities(spark: SparkSession, root: str) -> DataFrame:
@@ -580,7 +584,7 @@ def report_latest_run(spark: SparkSession, root: str) -> DataFrame:
     current, previous = _report_pair(ds, None, None)
     normalized = ds.normalized_run(current)
     offers = S.priced(normalized)
-    deltas = (D.weekly_deltas(normalized, ds.normalized_run(previous), current, previous)
+    deltas = (D.weekly_deltas(materialize(normalized), materialize(ds.normalized_run(previous)), current, previous)
               if current and previous else D.empty_deltas(spark))
     changed = D.changed_units(deltas)
     if current is not None:
@@ -598,8 +602,8 @@ def report_between_runs(spark: SparkSession, root: str, current: str | None = No
     current, previous = _report_pair(ds, current, previous)
     if current is None or previous is None:
         return D.empty_deltas(spark)
-    normalized = ds.normalized_run(current)
-    deltas = D.weekly_deltas(normalized, ds.normalized_run(previous), current, previous)
+    normalized = materialize(ds.normalized_run(current))
+    deltas = D.weekly_deltas(normalized, materialize(ds.normalized_run(previous)), current, previous)
     report_date = ds.run_offers(current).agg(F.max("scrape_date")).first()[0]
     _write_report(_store(spark, "report-between"), str(report_date), f"{current}_vs_{previous}",
                   S.priced(normalized), D.changed_units(deltas), _run_coverage(normalized))

@@ -59,3 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work area for one job's outputs."""
     return f"{checkpoint_root(spark)}/stowlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by writing it to the shared checkpoint folder.
+
+    Used for intermediate results that several later steps read, so they are
+    computed once and an executor loss does not recompute their whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

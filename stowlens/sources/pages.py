@@ -125,10 +125,17 @@ def _ship_parser_by_value() -> None:
             pass
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """One row per landed page with HTML: key columns plus what its HTML holds."""
+def page_facts(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per landed page with HTML: key columns plus what its HTML holds.
+
+    Pages are hash-partitioned by URL before parsing: a page file is often a single
+    Parquet row group, and parsing is the costly step, so it is spread over all
+    cores rather than left in one task per file.
+    """
     _ship_parser_by_value()
-    prepared = pages.where(F.col("html").isNotNull()).select(
+    if partitions is None:
+        partitions = max(8, 2 * pages.sparkSession.sparkContext.defaultParallelism)
+    prepared = pages.where(F.col("html").isNotNull()).repartition(partitions, "company", "source_url").select(
         "run_id", "company", "source_url", "rendered", "fetched_at",
         F.regexp_extract("html", LATITUDE_PATTERN, 1).alias("html_latitude"),
         F.regexp_extract("html", LONGITUDE_PATTERN, 1).alias("html_longitude"),
