@@ -83,6 +83,13 @@ class Dataset:
         row = R.latest_report_run(self.ledger(), self.run_dates()).select("run_id").first()
         return row["run_id"] if row else None
 
+    def report_pair(self) -> tuple[str | None, str | None]:
+        """The report run and its baseline, resolved in one job."""
+        ledger, run_dates = self.ledger(), self.run_dates()
+        current = R.latest_report_run(ledger, run_dates)
+        row = R.baselines(ledger, current, run_dates).first()
+        return (row["run_id"], row["previous_run_id"]) if row else (None, None)
+
     def new_run_state(self) -> DataFrame:
         return R.new_run(self.ledger(), self.sitemaps)
 

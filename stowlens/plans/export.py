@@ -36,6 +36,7 @@ def _count(spark, path: str, fmt: str, schema) -> int:
 def export_new_run(nr, root: str) -> DataFrame:
     """Write the run's raw, processed and report tables and list them."""
     spark = nr.spark
+    nr.keep_offers()
     run = nr.run_id
     date = nr.state.select(utc_date("requested_at").alias("d")).first()["d"].isoformat()
     previous = nr.ds.baseline_of(run)

@@ -1,10 +1,10 @@
 """The new run: what its landed sitemaps and pages hold.
 
 The new run is the run whose ledger state is ``running`` and that has sitemap
-documents. Its pages are parsed once; the parsed page facts are checkpointed to
-the shared checkpoint folder, so the several jobs that read them (offers, page
-choice, enrichment) do not parse any page twice and an executor loss costs only
-the lost partitions.
+documents. Its pages are parsed once; the parsed page facts and the discovered
+rows are checkpointed to the shared checkpoint folder, so the several steps that
+read them compute nothing twice and an executor loss never replays the page parse.
+Jobs that read the offers several times checkpoint them too (``keep_offers``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from stowlens.operators import extract as X
 from stowlens.operators import facilities as FAC
 from stowlens.operators.normalize import normalize_offers
 from stowlens.plans.context import Dataset
-from stowlens.session import checkpoint_root
+from stowlens.session import materialize
 from stowlens.sources.pages import page_facts
 from stowlens.sources.sitemaps import discovery_status, sitemap_urls
 
@@ -55,15 +55,16 @@ class NewRun:
 
     @cached_property
     def discovered(self) -> DataFrame:
-        return FAC.discover_facilities(self.urls, self.state.select("run_id", "requested_at"))
+        return self._keep(FAC.discover_facilities(self.urls, self.state.select("run_id", "requested_at")))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize else df
 
     @cached_property
     def facts(self) -> DataFrame:
-        facts = page_facts(self.pages)
-        if self.materialize:
-            checkpoint_root(self.spark)
-            facts = facts.checkpoint(eager=True)
-        return facts
+        """Parsed facts of each landed page; a page row stored twice is read once."""
+        # Deduplicate after parsing: the parsed facts are far smaller than the HTML.
+        return self._keep(page_facts(self.pages).dropDuplicates(X.PAGE_KEYS))
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -139,3 +140,11 @@ class NewRun:
     def normalized(self) -> DataFrame:
         """The run's offers normalized with this run's facility rows."""
         return normalize_offers(self.raw_units, self.universe)
+
+    def keep_offers(self) -> None:
+        """Checkpoint the raw offers, facility universe and normalized offers, for jobs
+        that read them several times."""
+        if self.materialize:
+            self.__dict__["raw_units"] = materialize(self.raw_units)
+            self.__dict__["universe"] = materialize(self.universe)
+            self.__dict__["normalized"] = materialize(normalize_offers(self.raw_units, self.universe))

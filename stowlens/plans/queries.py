@@ -131,6 +131,8 @@ def baseline_run(spark: SparkSession, root: str, run_id: str | None = None) -> D
 
 
 def _report_pair(ds: Dataset, current: str | None, previous: str | None) -> tuple[str | None, str | None]:
+    if current is None and previous is None:
+        return ds.report_pair()
     current = current or ds.report_run_id()
     if previous is None:
         previous = ds.baseline_of(current)
@@ -394,8 +396,8 @@ def new_run_deltas(spark: SparkSession, root: str) -> DataFrame:
     previous = nr.ds.baseline_of(nr.run_id)
     if nr.run_id is None or previous is None:
         return D.empty_deltas(spark)
-    return D.weekly_deltas(materialize(nr.normalized), materialize(nr.ds.normalized_run(previous)),
-                           nr.run_id, previous)
+    nr.keep_offers()
+    return D.weekly_deltas(nr.normalized, materialize(nr.ds.normalized_run(previous)), nr.run_id, previous)
 
 
 def upsert_facilities(spark: SparkSession, root: str) -> DataFrame:
@@ -449,6 +451,7 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
     return _coverage(_new_run(spark, root))
 
 
+
 def run_totals(spark: SparkSession, root: str) -> DataFrame:
     """The new run's five closing counters and whether an error summary is due."""
     from stowlens.plans.runjob import run_totals as totals

@@ -62,10 +62,14 @@ def new_work_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Cut a DataFrame's lineage by writing it to the shared checkpoint folder.
+    """Cut a DataFrame's lineage by writing it as a Parquet table under the shared
+    checkpoint folder and reading it back.
 
-    Used for intermediate results that several later steps read, so they are
-    computed once and an executor loss does not recompute their whole lineage.
+    Used for intermediate results that several later steps read: they are computed
+    once (a single write job), and an executor loss afterwards never replays their
+    lineage.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
