@@ -98,14 +98,24 @@ def discover_facilities(urls: DataFrame, observed_at: DataFrame) -> DataFrame:
 
     ``observed_at`` has (run_id, requested_at): the run's request time becomes
     first and last seen. discovery_order ranks a company's rows by fetch time,
-    sitemap URL and position.
+    sitemap URL and position. It is computed without sorting a whole company in
+    one task: each document's rows are ranked within the document (a few hundred
+    rows), and the document's offset is the running count of the company's earlier
+    documents, a window over one row per document.
     """
     parsed = urls.withColumn("_f", parse_facility_url(F.col("company"), F.col("url"))).where(
         F.col("_f.matched"))
-    order = Window.partitionBy("company").orderBy("fetched_at", "sitemap_url", "position")
+    doc = ["company", "fetched_at", "sitemap_url"]
+    within = Window.partitionBy(*doc).orderBy("position")
+    docs = parsed.groupBy(*doc).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("company").orderBy("fetched_at", "sitemap_url").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = docs.select(*doc, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     seen = observed_at.select("run_id", F.col("requested_at").alias("_seen"))
     return (
-        parsed.join(seen, "run_id", "left")
+        parsed.withColumn("_rank", F.row_number().over(within))
+        .join(offsets, doc, "left")
+        .join(seen, "run_id", "left")
         .select(
             "company",
             F.col("_f.facility_id").alias("facility_id"),
@@ -117,7 +127,7 @@ def discover_facilities(urls: DataFrame, observed_at: DataFrame) -> DataFrame:
             F.col("_seen").alias("first_seen_at"),
             F.col("_seen").alias("last_seen_at"),
             F.lit(True).alias("active_flag"),
-            F.row_number().over(order).cast("bigint").alias("discovery_order"),
+            (F.col("_offset") + F.col("_rank")).cast("bigint").alias("discovery_order"),
             "run_id",
         )
     )
@@ -296,7 +306,10 @@ def sample_facilities(discovered: DataFrame, n: int = 5, max_markets: int | None
         "_bucket", F.coalesce(F.col("state"), F.lit("NA")))
     within = Window.partitionBy("company", "_bucket").orderBy(
         F.col("_overlap").asc_nulls_last(), F.col("discovery_order").asc())
-    rows = rows.withColumn("_lap", F.row_number().over(within))
+    # A row whose lap exceeds n is never among the first n picks, so each state
+    # bucket keeps at most n rows (a per-group top-n that Spark applies before the
+    # shuffle) and the company-wide ordering sees at most n rows per state.
+    rows = rows.withColumn("_lap", F.row_number().over(within)).where(F.col("_lap") <= n)
     taking = Window.partitionBy("company").orderBy(F.col("_lap").asc(), F.col("_bucket").asc())
     return (
         rows.withColumn("pick", F.row_number().over(taking).cast("bigint"))

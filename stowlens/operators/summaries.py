@@ -212,17 +212,28 @@ def peer_comparison(offers: DataFrame, by: list[str] | None = None) -> DataFrame
     )
 
 
+def _ranked_top_k(df: DataFrame, order: list[Column], k: int, by: list[str]) -> DataFrame:
+    """The first k rows by `order` (per `by` group), with rank 1..k.
+
+    Without groups the top k is taken first (a distributed take-ordered), so only k
+    rows reach the final ranking; with groups the rank filter is a per-group top-k.
+    """
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def top_peer_premiums(peers: DataFrame, k: int = 20, by: list[str] | None = None) -> DataFrame:
     """The k largest premiums, ranked 1..k."""
-    by = by or []
     order = [
         F.col("premium_discount_pct").desc_nulls_last(),
         F.col("market_key").asc_nulls_first(),
         F.col("normalized_unit_type").asc_nulls_first(),
         F.col("company").asc_nulls_first(),
     ]
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return peers.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+    return _ranked_top_k(peers, order, k, by or [])
 
 
 def company_changes(changed: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -264,8 +275,7 @@ def market_changes(changed: DataFrame, k: int | None = 15, by: list[str] | None
              F.col("market_key").asc()]
     if k is None:
         return agg
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return agg.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+    return _ranked_top_k(agg, order, k, by)
 
 
 def top_movers(changed: DataFrame, k: int = 10) -> DataFrame:
