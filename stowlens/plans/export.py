@@ -29,7 +29,7 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
 def _count(spark, path: str, fmt: str, schema) -> int:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").option("multiLine", "true")
     return reader.format(fmt).load(path).count()
 
 

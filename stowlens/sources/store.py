@@ -103,7 +103,7 @@ def seed_offer_history(store: HistoryStore, history: DataFrame) -> None:
 def count_rows(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> int:
     reader = spark.read
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.format(fmt).load(path).count()
