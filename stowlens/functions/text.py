@@ -91,13 +91,21 @@ def round_scaled_even(x: Column, places: int) -> Column:
 def python_float_text(x: Column) -> Column:
     """Text of a double as Python's str() prints it; NULL and 0 give the empty string.
 
-    Integral values print with a trailing ``.0``; other values use the shortest
-    round-trip digits, which Spark's cast also produces in the plain range.
+    Integral values print with a trailing ``.0``. Other values use the shortest
+    round-trip digits: Spark's own double-to-string where Java also prints plain
+    notation (1e-3 to 1e7), and the same digits through an exact decimal where
+    Python prints plain notation but Java would not (1e-4 to 1e-3, 1e7 to 1e16).
     """
-    integral = (x == F.floor(x)) & (F.abs(x) < F.lit(1e16))
+    a = F.abs(x)
+    integral = (x == F.floor(x)) & (a < F.lit(1e16))
+    java_plain = (a >= F.lit(1e-3)) & (a < F.lit(1e7))
+    python_plain = (a >= F.lit(1e-4)) & (a < F.lit(1e16))
+    via_decimal = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", "")
     return (
         F.when(x.isNull() | (x == 0), F.lit(""))
         .when(integral, F.concat(x.cast("decimal(20,0)").cast("string"), F.lit(".0")))
+        .when(java_plain, x.cast("string"))
+        .when(python_plain, via_decimal)
         .otherwise(x.cast("string"))
     )
 

@@ -151,3 +151,13 @@ def test_normalization_keeps_every_row(spark, data_dir):
     facilities = read_table(spark, f"{data_dir}/odd", "facility_registry")
     out = N.normalize_offers(raw, N.one_row_per_facility(facilities))
     assert out.count() == raw.count()
+
+
+def test_key_numbers_print_like_python(spark):
+    values = [10.0, 7.5, 0.5, 12.25, 1e7, 12345678.9, 98765432.125, 0.0005, 0.00025, 3.3333333333333335,
+              1e15 + 0.5, 123456.789, 2.0 ** 40 + 0.25]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    from stowlens.functions.text import python_float_text
+
+    got = [r[0] for r in df.select(python_float_text(F.col("x"))).collect()]
+    assert got == [str(v) for v in values]
