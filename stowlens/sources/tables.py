@@ -35,3 +35,15 @@ def sitemap_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_pages")
+
+
+def sql_over_tables(spark: SparkSession, root: str, query: str, **args) -> DataFrame:
+    """Run parameterized SQL over the stored tables of a dataset folder.
+
+    Each table is registered as a temporary view under its own name (read with its
+    declared schema); named parameters are bound with Spark's ``:name`` markers, so
+    values are never spliced into the SQL text.
+    """
+    for name in schemas.TABLES:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return spark.sql(query, args=args or None)
