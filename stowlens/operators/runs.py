@@ -114,8 +114,8 @@ def new_run(ledger: DataFrame, sitemaps: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the ledger operators return; the tests compare the Spark jobs with it.
+# DuckDB SQL stating what the ledger operators return (tables registered as views
+# under their names); the tests compare the Spark jobs with it.
 
 RUN_STATES_SQL = """
 SELECT * EXCLUDE (rn) FROM (

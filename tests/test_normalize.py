@@ -100,32 +100,31 @@ def test_documented_cases_and_quirks(spark):
     assert by_price["$1,299/mo"]["web_rate_monthly"] == 1299.0
 
 
-# Unit-key texts assembled by hand from the key rule, and their SHA-1 digests.
-KEY_VECTORS = [
-    ("extra_space|1275|10.0|10.0|True|indoor|False|False|True|False|False||medium|medium_climate|"
-     "climate,first_floor,indoor", "03d85b34aac52e5f4822e7ecf65a583c6c3cab4c"),
-    ("public_storage|297|10.0|7.0|True|outdoor|True|False|True|False|False||medium|medium_drive_up|"
-     "climate,drive_up,first_floor,outdoor", "2b258dd41355a6c2bf44459666fa196e20047f36"),
-    ("cube_smart|4243|5.0|5.0|True|indoor|False|True|False|False|False||small|small_climate|"
-     "climate,elevator,indoor", "3bcb13d9f4d912529d2680de316e1b8accf8b37b"),
+# Unit-key texts assembled by hand from the key rule for three offers.
+KEY_TEXTS = [
+    "roomvault|1275|10.0|10.0|True|indoor|False|False|True|False|False||medium|medium_climate|"
+    "climate,first_floor,indoor",
+    "stowhouse|297|10.0|7.0|True|outdoor|True|False|True|False|False||medium|medium_drive_up|"
+    "climate,drive_up,first_floor,outdoor",
+    "boxnest|4243|5.0|5.0|True|indoor|False|True|False|False|False||small|small_climate|"
+    "climate,elevator,indoor",
 ]
 
 
 def test_unit_key_vectors(spark):
     df = spark.createDataFrame([
-        raw_row(company="extra_space", facility_id="1275", raw_size_text="10' x 10'",
+        raw_row(company="roomvault", facility_id="1275", raw_size_text="10' x 10'",
                 raw_feature_text="Climate Controlled; Ground Floor; Indoor"),
-        raw_row(company="public_storage", facility_id="297", raw_size_text="10'x7'",
+        raw_row(company="stowhouse", facility_id="297", raw_size_text="10'x7'",
                 raw_feature_text="Ground Floor; Outside Unit, Rollup Door; Drive up access; Medium; "
                                  "Drive Up Access; Climate Controlled"),
-        raw_row(company="cube_smart", facility_id="4243", raw_unit_label="5'x5'* Storage Unit",
+        raw_row(company="boxnest", facility_id="4243", raw_unit_label="5'x5'* Storage Unit",
                 raw_size_text="5'x5'* Storage Unit",
                 raw_feature_text="Climate Controlled; Elevator Access; Indoor"),
     ], RAW_DDL)
     out = N.derive_offer_columns(df).select(N.unit_key_text().alias("text"), "unit_key").collect()
-    assert [(r["text"], r["unit_key"]) for r in out] == KEY_VECTORS
-    for text, digest in KEY_VECTORS:
-        assert hashlib.sha1(text.encode()).hexdigest() == digest
+    assert [r["text"] for r in out] == KEY_TEXTS
+    assert [r["unit_key"] for r in out] == [hashlib.sha1(t.encode("utf-8")).hexdigest() for t in KEY_TEXTS]
 
 
 def test_price_per_square_foot_rounds_like_python(spark):
