@@ -125,17 +125,27 @@ def _ship_parser_by_value() -> None:
             pass
 
 
+# Pages per parse partition: with pages up to about a megabyte this bounds the
+# HTML one Python worker holds, whatever the session's Arrow batch size.
+PAGES_PER_PARTITION = 128
+
+
 def page_facts(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per landed page with HTML: key columns plus what its HTML holds.
 
     Pages are hash-partitioned by URL before parsing: a page file is often a single
     Parquet row group, and parsing is the costly step, so it is spread over all
-    cores rather than left in one task per file.
+    cores rather than left in one task per file. The partition count grows with
+    the number of pages (a count that reads no HTML), so a partition holds at most
+    about ``PAGES_PER_PARTITION`` pages.
     """
     _ship_parser_by_value()
+    with_html = pages.where(F.col("html").isNotNull())
     if partitions is None:
-        partitions = max(8, 2 * pages.sparkSession.sparkContext.defaultParallelism)
-    prepared = pages.where(F.col("html").isNotNull()).repartition(partitions, "company", "source_url").select(
+        floor = max(8, 2 * pages.sparkSession.sparkContext.defaultParallelism)
+        # Counting all page rows needs no HTML column, unlike counting those with HTML.
+        partitions = max(floor, -(-pages.select("company").count() // PAGES_PER_PARTITION))
+    prepared = with_html.repartition(partitions, "company", "source_url").select(
         "run_id", "company", "source_url", "rendered", "fetched_at",
         F.regexp_extract("html", LATITUDE_PATTERN, 1).alias("html_latitude"),
         F.regexp_extract("html", LONGITUDE_PATTERN, 1).alias("html_longitude"),
