@@ -316,3 +316,17 @@ def takeaways(companies: DataFrame, changed: DataFrame, top_premiums: DataFrame)
         F.lit("largest_peer_premium").alias("kind"), F.col("company"), F.col("market_key"),
         F.col("premium_discount_pct").alias("value"), null_s.alias("direction"))
     return priciest.unionByName(promotional).unionByName(median_move).unionByName(premium)
+
+
+def unit_price_history(normalized: DataFrame) -> DataFrame:
+    """Per run and unit key: how many offers carried the key, the cheapest and dearest
+    visible price, and the key's cohort and market, for price trends per unit."""
+    return normalized.groupBy("run_id", "company", "facility_id", "unit_key").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count(F.col(PRICE)).alias("priced_offers"),
+        F.min(PRICE).alias("min_price"),
+        F.max(PRICE).alias("max_price"),
+        F.max("scrape_date").alias("scrape_date"),
+        F.min("normalized_unit_type").alias("normalized_unit_type"),
+        F.min("market_key").alias("market_key"),
+    )

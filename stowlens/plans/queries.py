@@ -671,3 +671,12 @@ def stream_page_extraction(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     sink.settle_unseen()
     return sink.offers()
+
+
+def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per completed run and unit key: offer count and cheapest and dearest visible
+    price, across every stored run, for long-run price trends."""
+    ds = Dataset(spark, root)
+    runs = R.runs_with_history(ds.ledger(), ds.run_dates()).select("run_id")
+    raw = ds.history.join(runs, "run_id", "left_semi").distinct()
+    return S.unit_price_history(N.normalize_offers(raw, ds.facilities()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from stowlens.operators import summaries as S
 
@@ -58,3 +59,15 @@ def test_company_summary_matches_pandas(spark):
     sections = {r.section for r in summary}
     assert sections == {"company", "size_bucket", "company_size_bucket", "state", "msa"}
     assert sum(1 for r in summary if r.section == "company") == 12
+
+
+def test_unit_price_history_matches_pandas(spark):
+    rows = [("r1", "a", "M", "c1", "small", "TX", "M", 10.0, 1.0, False),
+            ("r1", "a", "M", "c1", "small", "TX", "M", 12.0, 1.0, False),
+            ("r1", "a", "M", "c1", "small", "TX", "M", None, 1.0, False),
+            ("r2", "a", "M", "c1", "small", "TX", "M", 11.0, 1.0, True)]
+    df = spark.createDataFrame(rows, DDL).withColumn("facility_id", F.lit("f")) \
+        .withColumn("unit_key", F.lit("k")).withColumn("scrape_date", F.current_date())
+    out = {r.run_id: r for r in S.unit_price_history(df).collect()}
+    assert (out["r1"].offers, out["r1"].priced_offers, out["r1"].min_price, out["r1"].max_price) == (3, 2, 10.0, 12.0)
+    assert (out["r2"].offers, out["r2"].min_price) == (1, 11.0)
