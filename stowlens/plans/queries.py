@@ -232,8 +232,13 @@ def top_peer_premiums(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def takeaways(spark: SparkSession, root: str) -> DataFrame:
     """The report's headline rows."""
-    offers = _report_offers(spark, root)
-    return S.takeaways(S.company_summary(offers), changed_units(spark, root),
+    ds = Dataset(spark, root)
+    current, previous = ds.report_pair()
+    normalized = materialize(ds.normalized_run(current))
+    offers = S.priced(normalized)
+    deltas = (D.weekly_deltas(normalized, materialize(ds.normalized_run(previous)), current, previous)
+              if current and previous else D.empty_deltas(spark))
+    return S.takeaways(S.company_summary(offers), D.changed_units(deltas),
                        S.top_peer_premiums(S.peer_comparison(offers), 20))
 
 
