@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, licenses
+from stowlens.llm import decontaminate, licenses, repetition, simhash
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +29,19 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are long enough and repeat themselves little enough to keep."""
+    found = repetition.measure(C.read_documents(spark, root))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & repetition.acceptable()).alias("kept"), "covered_words", "longest_repeat")
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document by SimHash fingerprints."""
+    found = simhash.near_duplicates(C.read_documents(spark, root))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        F.col("component").alias("component_id"))
