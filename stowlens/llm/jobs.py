@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, licenses, repetition, simhash
+from stowlens.llm import decontaminate, licenses, packing, repetition, simhash, tokencount
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -45,3 +48,21 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(C.read_documents(spark, root))
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def vocabulary_file(name: str) -> bytes:
+    """A public vocabulary file from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The tokens of each document, and whether they exceed a context of 2048."""
+    found = tokencount.count_tokens(C.read_documents(spark, root), vocabulary_file("word_bpe_49k.json").decode())
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The pieces that all documents are packed into, with a checksum of their ids."""
+    pieces = packing.pack(C.read_documents(spark, root), vocabulary_file("byte_bpe_50k.tiktoken"))
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
