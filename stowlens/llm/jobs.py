@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, licenses, packing, repetition, simhash, tokencount
+from stowlens.llm import decontaminate, licenses, maxent, packing, repetition, simhash, tokencount
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +66,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack(C.read_documents(spark, root), vocabulary_file("byte_bpe_50k.tiktoken"))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is to a language model of six sevenths of them."""
+    docs = C.read_documents(spark, root)
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2, F.lit(False))
+    found = maxent.score(docs, ~held_out).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        F.col("unigram").alias("base_score"), "score")

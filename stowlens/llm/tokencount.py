@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stowlens.llm.batches import chunks
-from stowlens.llm.lookup import frequent, word_counts
+from stowlens.llm.lookup import frequent, look_up, word_counts
 from stowlens.session import materialize
 
 
@@ -46,30 +46,16 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     """
     counts = materialize(piece_counts(word_counts(docs, F.col(text_col)), definition))
     known = frequent(counts, "pieces")
-    source = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("__text"))
-    kind = source.schema["id"].dataType.simpleString()
 
-    def run(batches):
-        for rows, texts in chunks(batches):
-            at, word, n, size, tokens = [], [], [], [], []
-            for i, text in enumerate(texts):
-                found = Counter(text.split())
-                rare = [w for w in found if w not in known]
-                # the row's own line has a word that no text holds, and its totals so far
-                at += [i] * (len(rare) + 1)
-                word += [b" %d" % i, *rare]
-                n += [0, *(found[w] for w in rare)]
-                size += [len(text)] + [0] * len(rare)
-                tokens += [sum(known[w] * c for w, c in found.items() if w in known)] + [0] * len(rare)
-            index = pa.array(at)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(index), rows.column(1).take(index), pa.array(word, pa.binary()), pa.array(n), pa.array(size), pa.array(tokens)],
-                names=["id", "row", "word", "n", "size", "tokens"])
+    def summarize(texts: list[bytes]) -> tuple[list[dict[bytes, int]], dict]:
+        left, tokens = [], []
+        for text in texts:
+            found = Counter(text.split())
+            left.append({w: n for w, n in found.items() if w not in known})
+            tokens.append(sum(known[w] * n for w, n in found.items() if w in known))
+        return left, {"size": [len(t) for t in texts], "tokens": tokens}
 
-    lines = source.mapInArrow(run, f"id {kind}, row long, word binary, n long, size long, tokens long")
-    table = counts.select(F.col("word").alias("c_word"), "pieces")
-    joined = lines.join(table, lines.word == table.c_word, "left")
-    return joined.groupBy("id", "row").agg(
+    lines = look_up(docs, id_col, text_col, counts, "pieces", summarize, "size long, tokens long")
+    return lines.groupBy("id", "row").agg(
         F.sum("size").alias("n_bytes"),
-        F.sum(F.col("tokens") + F.col("n") * F.coalesce("pieces", F.lit(0))).alias("n_tokens")).drop("row")
+        F.sum(F.col("tokens") + F.col("n") * F.coalesce("value", F.lit(0))).alias("n_tokens")).drop("row")
