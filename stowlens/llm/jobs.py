@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, licenses, maxent, packing, repetition, simhash, tokencount
+from stowlens.llm import decontaminate, langid, licenses, maxent, packing, repetition, simhash, tokencount
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +75,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     found = maxent.score(docs, ~held_out).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         F.col("unigram").alias("base_score"), "score")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+    found = langid.identify(C.read_documents(spark, root), ~held_out, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
