@@ -9,6 +9,7 @@ factor comes from exact counts over the whole training text.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from stowlens.session import materialize
 
 CLASSES = 32
 BUCKETS = 1 << 15
+#: Bound on a class score, so that no exponential overflows or vanishes.
+LARGEST = 40
 #: Rows of the weight table that travel together when tasks' updates are added up.
 BLOCK = 512
 #: Tokens per gradient step of a task, and its size.
@@ -51,26 +54,31 @@ def features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     two[starts] = 0
     two[np.minimum(starts + 1, len(two) - 1)[lengths > 1]] = 0
     mixed = [one * 0x9E3779B1, two * 0x85EBCA77 + 1, (one * 31 + two) * 0xC2B2AE3D + 2]
-    return np.stack([(m >> 15) % BUCKETS for m in mixed])
+    return np.stack([(m >> 15 & BUCKETS - 1).astype(np.uint16) for m in mixed])
 
 
-def class_log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + weights[BUCKETS]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def class_scores(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's exponential score in each context, and their sums."""
+    scores = weights.take(rows[0], axis=0)
+    for of_kind in rows[1:]:
+        scores += weights.take(of_kind, axis=0)
+    scores += weights[BUCKETS]
+    np.exp(np.clip(scores, -LARGEST, LARGEST, out=scores), out=scores)
+    return scores, scores @ np.ones(CLASSES, np.float32)
 
 
 def descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step in place; rows seen often move less."""
-    error = np.exp(class_log_probabilities(weights, rows))
+    error, total = class_scores(weights, rows)
+    error /= total[:, None]
     error[np.arange(len(classes)), classes] -= 1
     for of_kind in rows:
-        order = np.argsort(of_kind)
+        order = np.argsort(of_kind, kind="stable")
         at = of_kind[order]
         begin = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         row = at[begin]
         seen[row] += np.diff(np.append(begin, len(at)))
-        weights[row] -= RATE * np.add.reduceat(error[order], begin, axis=0) / np.sqrt(seen[row] * len(rows))[:, None]
+        weights[row] -= RATE * np.add.reduceat(error.take(order, axis=0), begin, axis=0) / np.sqrt(seen[row] * len(rows))[:, None]
 
 
 def fit(training: DataFrame, text_col: str, prior: np.ndarray) -> np.ndarray:
@@ -134,15 +142,18 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
         mass[k] += n + v
         all_tokens, distinct = all_tokens + n, distinct + v
     weights = docs.sparkSession.sparkContext.broadcast(fit(learned, text_col, mass / mass.sum()))
-    known, log_mass = frequent(counts, "n"), np.log10(mass)
+    known = {w: math.log10(n + 1) for w, n in frequent(counts, "n").items()}
+    log_mass = np.log10(mass)
 
     def summarize(texts: list[bytes]) -> tuple[list[dict[bytes, int]], dict]:
         hashes, lengths, split = tokens(texts)
         rows, classes = features(hashes, lengths), hashes % CLASSES
-        chosen = np.concatenate([
-            class_log_probabilities(weights.value, rows[:, s:s + STEP_TOKENS])[np.arange(len(c)), c]
-            for s in range(0, len(hashes), STEP_TOKENS) for c in [classes[s:s + STEP_TOKENS]]])
-        given = np.concatenate([[0], np.cumsum(chosen / np.log(10) - log_mass[classes])])
+        share = np.empty(len(hashes))
+        for s in range(0, len(hashes), STEP_TOKENS):
+            of_step = classes[s:s + STEP_TOKENS]
+            scores, total = class_scores(weights.value, rows[:, s:s + STEP_TOKENS])
+            share[s:s + STEP_TOKENS] = scores[np.arange(len(of_step)), of_step] / total
+        given = np.concatenate([[0], np.cumsum(np.log10(share) - log_mass[classes])])
         ends = np.cumsum(lengths)
         left, seen, logs = [], [], []
         for words in split:
@@ -150,7 +161,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
             left.append({w: n for w, n in found.items() if w not in known})
             own = [(n, known[w]) for w, n in found.items() if w in known]
             seen.append(sum(n for n, _ in own))
-            logs.append(float(np.dot(np.array([n for n, _ in own]), np.log10(np.array([c for _, c in own]) + 1.0))) if own else 0.0)
+            logs.append(sum(n * log for n, log in own))
         return left, {"tokens": lengths, "seen": seen, "logs": logs, "context": given[ends] - given[ends - lengths]}
 
     lines = look_up(docs, id_col, text_col, counts, "n", summarize, "tokens long, seen long, logs double, context double")
