@@ -25,12 +25,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def keyed(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only what the operators need, under names of their own: ``id``, ``text`` and
     ``th``, a hash of the text. ``(id, th)`` tells apart rows that repeat an id with
     another text; rows that repeat both have the same result."""
     text = F.col(text_col)
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("th"), text.alias("text"))
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("th"), text.alias("text"), *keep)
 
 
 def windows(df: DataFrame, column: str, n: int) -> DataFrame:

@@ -21,10 +21,11 @@ BROADCAST_WINDOWS = 1_000_000
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
+                  item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Mark what documents share with benchmark items.
 
-    Returns one row per input row: ``id``, ``n_words``, ``n_hit`` (words inside a shared
+    Returns one row per input row: ``id``, the columns of ``keep``, ``n_words``, ``n_hit`` (words inside a shared
     window) and ``items`` (ids, as sorted strings, of the items with a shared window).
     An item shorter than ``window`` words is one window; an item without words has none.
     NULL and wordless texts have no words and no hits; repeated rows each keep their
@@ -33,7 +34,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     The benchmark side is broadcast while it has at most ``BROADCAST_WINDOWS`` windows;
     a larger one is joined by shuffling both sides' fingerprints.
     """
-    base = C.keyed(docs, id_col, text_col)
+    base = C.keyed(docs, id_col, text_col, keep)
     items = benchmark.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("null")).alias("item"),
                              _word_hashes(F.col(item_text_col)).alias("w")).where(F.size("w") > 0)
     length = F.least(F.size("w"), F.lit(window))
@@ -49,9 +50,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         same = (F.col("print") == F.col("b_print")) & (F.col("whole") == F.col("b_whole"))
         found.append(ours.join(F.broadcast(theirs) if small else theirs, same)
                      .select("id", "th", "pos", F.lit(n).alias("n"), "item"))
-    counted = base.select("id", "th", F.size(C.words(F.col("text"))).cast("long").alias("n_words"))
+    counted = base.select("id", "th", *keep, F.size(C.words(F.col("text"))).cast("long").alias("n_words"))
     if not found:
-        return counted.select("id", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
+        return counted.select("id", *keep, "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
 
     hits = reduce(DataFrame.unionAll, found)
     word = F.explode(F.sequence("pos", F.col("pos") + F.col("n") - 1)).alias("word")
@@ -63,7 +64,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                .agg(F.sum("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items")))
     on = F.col("id").eqNullSafe(F.col("h_id")) & (F.col("th") == F.col("h_th"))
     return counted.join(per_doc, on, "left").select(
-        "id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        "id", *keep, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, langid, licenses, maxent, packing, repetition, simhash, tokencount
+from stowlens.llm import decontaminate, langid, licenses, linededup, maxent, packing, repetition, simhash, tokencount
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +82,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
     found = langid.identify(C.read_documents(spark, root), ~held_out, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that an earlier document or line already has."""
+    docs = C.read_documents(spark, root).select("doc_id", "text")
+    return linededup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")

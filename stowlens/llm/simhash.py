@@ -179,19 +179,22 @@ def as_rows(a: np.ndarray, b: np.ndarray, key: np.ndarray | None = None) -> pa.R
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
-                    max_bits: int = MAX_BITS) -> DataFrame:
+                    max_bits: int = MAX_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns one row per input row: ``id``, ``fingerprint`` (a long) and ``component``, the
-    smallest id of the group, the row's own id included. Texts without words share the
-    fingerprint zero and form a group like any other. A row without an id gets the smallest
-    id of its group, NULL if the group has none.
+    Returns one row per input row: ``id``, the columns of ``keep``, ``fingerprint`` (a long),
+    ``component``, the smallest id of the group, the row's own included, and ``chosen``, true
+    for one row of each group, one with that id. Texts without words share the fingerprint
+    zero and form a group like any other. A row without an id gets the smallest id of its
+    group, NULL if the group has none.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, shingle))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle, keep).withColumn("row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
     labels = connected(near_links(distinct, max_bits))
     rooted = distinct.join(labels, distinct.fingerprint == labels.node, "left").select(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    members = rooted.join(smallest, "root").select("fingerprint", "component")
-    return prints.join(members, "fingerprint").select("id", "fingerprint", "component")
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    members = rooted.join(smallest, "root").select("fingerprint", "least")
+    return prints.join(members, "fingerprint").select(
+        "id", *keep, "fingerprint", F.col("least.id").alias("component"), (F.col("row") == F.col("least.row")).alias("chosen"))
