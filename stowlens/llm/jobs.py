@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, langid, licenses, linededup, maxent, packing, repetition, simhash, tokencount
+from stowlens.llm import decontaminate, langid, licenses, linededup, maxent, packing, repetition, simhash, suffixdedup, tokencount
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +88,9 @@ def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that an earlier document or line already has."""
     docs = C.read_documents(spark, root).select("doc_id", "text")
     return linededup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that an earlier document has."""
+    found = suffixdedup.drop_repeated_passages(C.read_documents(spark, root))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

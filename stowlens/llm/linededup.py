@@ -9,7 +9,10 @@ banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,6 +25,9 @@ MAX_EDITS = 2
 #: Shorter lines (in code points) recur in ordinary text and are left alone.
 MIN_CHARS = 40
 
+#: Names of lines to compare (8 bytes each) up to which they are broadcast.
+BROADCAST_LINES = 1_000_000
+
 
 def segments(length: int, k: int) -> list[tuple[int, int]]:
     """Start and size of k + 1 segments of nearly equal size."""
@@ -34,26 +40,34 @@ def segments(length: int, k: int) -> list[tuple[int, int]]:
     return starts
 
 
-def keys(line: str, k: int) -> tuple[list[int], list[int]]:
-    """Hashes under which a line is indexed, and those with which it finds lines that are not longer."""
-    n = len(line)
-    own = [xxhash.xxh3_64_intdigest(f"{n} {i} {line[at:at + size]}") for i, (at, size) in enumerate(segments(n, k))]
+@lru_cache(maxsize=10_000)
+def cuts(n: int, k: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """For a line of ``n`` characters the pieces under which it is indexed, and those that
+    find lines of its length or up to ``k`` less: (seed, start, end). The seed stands for the
+    indexed line's length and the segment's number."""
+    own = [(n * (k + 1) + i, at, at + size) for i, (at, size) in enumerate(segments(n, k))]
     probes = []
-    for shorter in range(k + 1):
-        for i, (at, size) in enumerate(segments(n - shorter, k)):
+    for less in range(min(k, n) + 1):
+        for i, (at, size) in enumerate(segments(n - less, k)):
             # edits left of the segment shift it by at most i, those right of it by at most k - i
-            for start in range(max(0, at - i, at + shorter - (k - i)), min(n - size, at + i, at + shorter + (k - i)) + 1):
-                probes.append(xxhash.xxh3_64_intdigest(f"{n - shorter} {i} {line[start:start + size]}"))
+            first, last = max(0, at - i, at + less - (k - i)), min(n - size, at + i, at + less + (k - i))
+            probes += [((n - less) * (k + 1) + i, start, start + size) for start in range(first, last + 1)]
     return own, probes
 
 
-def parity(line: str) -> int:
-    """A bit for each of 64 character classes, set if an odd number of characters fall in
-    it. An edit changes two bits at most."""
-    bits = 0
-    for c in set(line):
-        bits ^= (line.count(c) & 1) << (ord(c) & 63)
-    return bits
+def keys(line: str, k: int, probing: bool) -> list[int]:
+    """Hashes of a line's pieces."""
+    raw = line.encode("utf-32-le", "surrogatepass")
+    return [xxhash.xxh3_64_intdigest(raw[4 * start:4 * end], seed) for seed, start, end in cuts(len(line), k)[probing]]
+
+
+def parities(lines: list[str]) -> np.ndarray:
+    """For each line a bit for each of 32 character classes, set if an odd number of its
+    characters fall in it. An edit changes two bits at most."""
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32) & 31
+    odd = np.bincount(np.repeat(np.arange(len(lines)) * 32, lengths) + codes, minlength=32 * len(lines)).reshape(-1, 32) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int32).ravel()
 
 
 def within(a: str, b: str, k: int) -> bool:
@@ -95,48 +109,51 @@ def digest(line: str) -> bytes:
     return xxhash.xxh3_128_digest(line)
 
 
-def similar_lines(source: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Links ``a``, ``b`` (digests) between different lines at most ``max_edits`` apart."""
+def short_name(line: str) -> int:
+    return int.from_bytes(digest(line)[:8], "little", signed=True)
+
+
+def entries(source: DataFrame, max_edits: int, min_chars: int, probing: bool) -> DataFrame:
+    """``key``, ``name`` and ``parity`` of each line's pieces; a line comes once from each chunk."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches):
-            rows: dict[str, list] = {"key": [], "line": [], "parity": [], "probe": []}
-            for line in {line for text in texts for _, line in lines_of(text, min_chars)}:
-                own, probes = keys(line, max_edits)
-                name, bits, n = digest(line), parity(line), len(own) + len(probes)
-                rows["key"] += [*own, *probes]
-                rows["line"] += [name] * n
-                rows["parity"] += [bits] * n
-                rows["probe"] += [False] * len(own) + [True] * len(probes)
+            lines = list({line for text in texts for _, line in lines_of(text, min_chars)})
+            found = [keys(line, max_edits, probing) for line in lines]
+            count = np.fromiter(map(len, found), np.int64, len(found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["key"], pa.uint64()).view(pa.int64()), pa.array(rows["line"], pa.binary()),
-                 pa.array(rows["parity"], pa.uint64()).view(pa.int64()), pa.array(rows["probe"], pa.bool_())], names=list(rows))
+                [pa.array(np.fromiter(chain.from_iterable(found), np.uint64, count.sum()).view(np.int64)),
+                 pa.array(np.repeat(np.fromiter(map(short_name, lines), np.int64, len(lines)), count)),
+                 pa.array(np.repeat(parities(lines), count))], names=["key", "name", "parity"])
+
+    return source.mapInArrow(index, "key long, name long, parity int").repartition("key").distinct()
+
 
-    # a common line comes once from each chunk and is made one row before the join
-    entries = source.mapInArrow(index, "key long, line binary, parity long, probe boolean").repartition("key").distinct()
-    indexed = entries.where("NOT probe").select("key", F.col("line").alias("a"), F.col("parity").alias("a_parity"))
-    probing = entries.where("probe").select("key", F.col("line").alias("b"), F.col("parity").alias("b_parity"))
-    alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= 2 * max_edits)
-    meeting = indexed.withColumnRenamed("key", "a_key").join(probing, (F.col("a_key") == F.col("key")) & alike)
-    pairs = materialize(meeting.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def similar_lines(source: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Links ``a``, ``b`` (digests) between different lines at most ``max_edits`` apart."""
+    indexed, probing = (entries(source, max_edits, min_chars, p).alias(n) for p, n in ((False, "i"), (True, "p")))
+    changed = F.bit_count(F.col("i.parity").bitwiseXOR(F.col("p.parity")))
+    alike = (F.col("i.key") == F.col("p.key")) & (F.col("i.name") != F.col("p.name")) & (changed <= 2 * max_edits)
+    pairs = materialize(indexed.join(probing, alike).select(
+        F.least("i.name", "p.name").alias("a"), F.greatest("i.name", "p.name").alias("b")).distinct())
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches):
             found = list({line for text in texts for _, line in lines_of(text, min_chars)})
-            yield pa.RecordBatch.from_arrays([pa.array([digest(x) for x in found], pa.binary()), pa.array(found, pa.string())], names=["name", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(map(short_name, found)), pa.int64()), pa.array(found, pa.string())], names=["name", "text"])
 
-    if pairs.isEmpty():
-        return pairs
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    texts = materialize(source.mapInArrow(texts_of, "name binary, text string").join(wanted, "name", "left_semi").distinct())
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct())
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = materialize(source.mapInArrow(texts_of, "name long, text string").join(wanted, "name", "left_semi").distinct())
     both = pairs.join(texts.select(F.col("name").alias("a"), F.col("text").alias("a_text")), "a").join(
         texts.select(F.col("name").alias("b"), F.col("text").alias("b_text")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            yield batch.select(["a", "b"]).filter(pa.array([within(x, y, max_edits) for x, y in zip(a, b)], pa.bool_()))
+            close = [(digest(x), digest(y)) for x, y in zip(*(c.to_pylist() for c in batch.columns)) if within(x, y, max_edits)]
+            yield pa.RecordBatch.from_arrays([pa.array([c[i] for c in close], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
-    return both.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a binary, b binary")
+    return both.select("a_text", "b_text").mapInArrow(verify, "a binary, b binary")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
