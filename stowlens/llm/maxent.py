@@ -162,7 +162,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
             own = [(n, known[w]) for w, n in found.items() if w in known]
             seen.append(sum(n for n, _ in own))
             logs.append(sum(n * log for n, log in own))
-        return left, {"tokens": lengths, "seen": seen, "logs": logs, "context": given[ends] - given[ends - lengths]}
+        return left, {"tokens": lengths, "seen": seen, "logs": np.array(logs, float), "context": given[ends] - given[ends - lengths]}
 
     lines = look_up(docs, id_col, text_col, counts, "n", summarize, "tokens long, seen long, logs double, context double")
     found = F.coalesce("value", F.lit(0))
