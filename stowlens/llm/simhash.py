@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowlens.llm.batches import map_texts, sums
+from stowlens.llm.batches import map_texts
 from stowlens.llm.graph import connected
 from stowlens.session import materialize
 
@@ -41,18 +41,16 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def fingerprint_texts(texts: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
     """A bit is set if more than half of a text's shingle hashes have it set. A text with
     fewer words than a shingle is one shingle; a text without words gives zero."""
-    hashes, lengths = [], []
-    for text in texts:
+    prints = np.zeros((len(texts), 8), np.uint8)
+    for i, text in enumerate(texts):
         words = text.lower().split()  # of bytes: A-Z and ASCII white space only
-        parts = zip(*(words[i:] for i in range(shingle))) if len(words) >= shingle else [words] if words else []
-        own = [xxhash.xxh64_intdigest(b" ".join(p), SEED) for p in parts]
-        hashes += own
-        lengths.append(len(own))
-    lengths = np.array(lengths)
-    bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    # summed in 64 columns; each text's rows are one run
-    ones = sums(bits, lengths)
-    return np.packbits(2 * ones > lengths[:, None], axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
+        parts = zip(*(words[k:] for k in range(shingle))) if len(words) >= shingle else [words] if words else []
+        hashes = np.array([xxhash.xxh64_intdigest(b" ".join(p), SEED) for p in parts], dtype=">u8")
+        ones = np.zeros(64, np.int64)
+        for s in range(0, len(hashes), 65_536):  # a bit takes a byte here
+            ones += np.unpackbits(hashes[s:s + 65_536].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+        prints[i] = np.packbits(2 * ones > len(hashes))
+    return prints.view(">u8").ravel().astype(np.uint64).view(np.int64)
 
 
 @lru_cache(maxsize=1)
