@@ -123,7 +123,7 @@ def diff_grouped(current: DataFrame, previous: DataFrame, group_cols: list[str])
         .select(*_delta_columns(F.lit(True), F.lit(True), F.lit(True), group_cols))
     )
 
-    prev_key_set = prev.select(*[F.col(g) for g in group_cols], F.col("p_unit_key").alias("c_unit_key"))
+    prev_key_set = prev.select(*[F.col(g) for g in group_cols], F.col("p_unit_key").alias("c_unit_key")).distinct()
     groups_with_previous = prev.select(*group_cols).distinct()
     new_rows = (
         cur.join(groups_with_previous, group_cols, "left_semi")
@@ -131,7 +131,7 @@ def diff_grouped(current: DataFrame, previous: DataFrame, group_cols: list[str])
         .select(*[F.col(c) for c in cur.columns], *_null_side("p_", current))
         .select(*_delta_columns(F.lit(False), F.lit(True), F.lit(False), group_cols))
     )
-    cur_key_set = cur.select(*[F.col(g) for g in group_cols], F.col("c_unit_key").alias("p_unit_key"))
+    cur_key_set = cur.select(*[F.col(g) for g in group_cols], F.col("c_unit_key").alias("p_unit_key")).distinct()
     removed = (
         prev.join(cur_key_set, [*group_cols, "p_unit_key"], "left_anti")
         .select(*[F.col(c) for c in prev.columns], *_null_side("c_", previous))

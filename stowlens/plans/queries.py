@@ -272,7 +272,8 @@ def delta_history(ds: Dataset) -> DataFrame:
     ledger = ds.ledger()
     run_dates = ds.run_dates()
     current = R.runs_with_history(ledger, run_dates)
-    pairs = R.baselines(ledger, current, run_dates).where(F.col("previous_run_id").isNotNull())
+    # one row per run, read by every branch of the diff
+    pairs = materialize(R.baselines(ledger, current, run_dates).where(F.col("previous_run_id").isNotNull()))
     needed = pairs.select("run_id").union(pairs.select(F.col("previous_run_id").alias("run_id"))).distinct()
     raw = ds.history.join(needed, "run_id", "left_semi").distinct()
     normalized = materialize(N.normalize_offers(raw, ds.facilities()))

@@ -33,11 +33,13 @@ class Node:
         self.classes = frozenset((attrs.get("class") or "").split())
 
     def strings(self, include_raw: bool = False):
-        for child in self.children:
+        left = self.children[::-1]
+        while left:
+            child = left.pop()
             if isinstance(child, str):
                 yield child
             elif include_raw or child.tag not in RAW_TEXT_TAGS:
-                yield from child.strings(include_raw)
+                left.extend(reversed(child.children))
 
     def text(self) -> str:
         """Stripped text nodes joined by one space."""
@@ -50,10 +52,13 @@ class Node:
         return None
 
     def iter(self):
-        for child in self.children:
+        """All elements inside this one in page order; unclosed tags nest without limit."""
+        left = self.children[::-1]
+        while left:
+            child = left.pop()
             if not isinstance(child, str):
                 yield child
-                yield from child.iter()
+                left.extend(reversed(child.children))
 
 
 class _TreeBuilder(HTMLParser):
@@ -61,6 +66,16 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("[document]", {}, None)
         self.current = self.root
+        self.new_text = False
+
+    def handle_comment(self, data):
+        self.new_text = True  # text on both sides of a comment is two nodes
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if ...]>`` are comments in HTML."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
         attr_map = {}
@@ -86,19 +101,17 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.current.children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self.new_text:
             children[-1] = children[-1] + data
         else:
             children.append(data)
+        self.new_text = False
 
 
 def parse_html(html: str) -> Node:
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 
@@ -278,7 +291,7 @@ def _ld_objects(root: Node) -> list:
             continue
         try:
             parsed = json.loads(body)
-        except ValueError:
+        except (ValueError, RecursionError):
             continue
         items = parsed if isinstance(parsed, list) else [parsed]
         for item in items:
@@ -301,7 +314,7 @@ def _next_units(root: Node) -> tuple[bool, str | None]:
         return False, None
     try:
         payload = json.loads(body)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False, None
     if not isinstance(payload, dict):
         return False, None

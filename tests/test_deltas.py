@@ -30,24 +30,20 @@ def diff(spark, current, previous, prev_id="prev"):
     return D.weekly_deltas(cur, prev, "cur", prev_id)
 
 
-def test_matched_change(spark):
-    out = diff(spark,
-               [offer("cur", "k1", 110.0, 1.1, "5% off", 29.0, False)],
-               [offer("prev", "k1", 100.0, 1.0, "10% off", 25.0, True, dt.date(2026, 3, 11))]).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.absolute_price_change, r.percent_price_change, r.price_per_sqft_change) == (10.0, 0.1, 0.1)
-    assert (r.promo_changed, r.admin_fee_changed, r.feature_changed) == (True, True, True)
-    assert (r.newly_available, r.no_longer_available) == (False, False)
-    assert r.previous_scrape_date == dt.date(2026, 3, 11)
-
-
-def test_new_and_removed(spark):
-    out = diff(spark, [offer("cur", "new-unit", 50.0)], [offer("prev", "removed-unit", 60.0)]).collect()
-    by_key = {r.unit_key: r for r in out}
-    assert by_key["new-unit"].newly_available and not by_key["new-unit"].no_longer_available
-    assert by_key["removed-unit"].no_longer_available and by_key["removed-unit"].market_key is None
-    assert by_key["new-unit"].absolute_price_change is None
+def test_matched_offer_reports_every_change(spark):
+    [r] = diff(spark, [offer("cur", "a", 36.0, 0.9, None, 12.0, True)],
+               [offer("prev", "a", 48.0, 1.2, "half off", 12.0, True, dt.date(2026, 2, 1))]).collect()
+    assert (r.absolute_price_change, r.percent_price_change, r.price_per_sqft_change) == (-12.0, -0.25, -0.3)
+    assert (r.promo_changed, r.admin_fee_changed, r.feature_changed) == (True, False, False)
+    assert not r.newly_available and not r.no_longer_available and r.previous_scrape_date == dt.date(2026, 2, 1)
+
+
+def test_offers_of_one_side_only(spark):
+    rows = {r.unit_key: r for r in diff(spark, [offer("cur", "b", 71.0), offer("cur", "both", 5.0)],
+                                        [offer("prev", "c", 18.0), offer("prev", "c", 19.0), offer("prev", "both", 5.0)]).collect()}
+    assert (rows["b"].newly_available, rows["b"].no_longer_available, rows["b"].absolute_price_change) == (True, False, None)
+    assert (rows["c"].newly_available, rows["c"].no_longer_available, rows["c"].market_key) == (False, True, None)
+    assert not rows["both"].newly_available and not rows["both"].no_longer_available
 
 
 def test_shared_key_pairs_every_offer(spark):

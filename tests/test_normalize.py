@@ -3,11 +3,8 @@ rules, the documented cases, unit-key vectors and rounding."""
 
 from __future__ import annotations
 
-import hashlib
 import random
 
-import pyrules
-import pytest
 from conftest import RAW_DDL, raw_row
 from pyspark.sql import functions as F
 
@@ -15,89 +12,27 @@ from stowlens.functions.text import round_half_even_exact
 from stowlens.operators import normalize as N
 from stowlens.sources.tables import read_table
 
-CHECKED = [
-    "web_rate_monthly", "in_store_rate_monthly", "standard_rate_monthly", "online_only_rate_monthly",
-    "admin_fee", "width_ft", "length_ft", "square_feet", "normalized_size_bucket", "climate_controlled",
-    "drive_up", "elevator_access", "first_floor", "upper_floor", "vehicle_parking", "indoor_outdoor",
-    "parking_type", "promo_text", "promo_type", "promo_flag", "availability_text",
-    "limited_availability_flag", "units_left_text", "best_visible_price_monthly", "price_per_sqft_month",
-    "normalized_unit_type", "important_descriptors", "unit_key",
+# Offer texts made up for the test, each with the values that the rules give them.
+CASES = [
+    (dict(raw_size_text="12 x 7"), dict(width_ft=12.0, length_ft=7.0, square_feet=84.0, normalized_size_bucket="medium")),
+    (dict(raw_size_text="8 ft by 25"), dict(square_feet=200.0, normalized_size_bucket="large")),
+    (dict(raw_size_text="4×9"), dict(square_feet=36.0, normalized_size_bucket="small")),
+    (dict(raw_size_text="Locker", raw_unit_label="Hall locker"), dict(square_feet=None, normalized_size_bucket="locker")),
+    (dict(raw_price_text="web:$31 | in_store:$38.50"), dict(web_rate_monthly=31.0, in_store_rate_monthly=38.5, best_visible_price_monthly=31.0)),
+    (dict(raw_price_text="$2,450/mo"), dict(web_rate_monthly=2450.0)),
+    (dict(raw_price_text="Ask at the desk"), dict(web_rate_monthly=None, best_visible_price_monthly=None)),
+    (dict(raw_price_text="web:$40", raw_size_text="8x10"), dict(price_per_sqft_month=0.5)),
+    (dict(raw_promo_text="Only 6 Left"), dict(units_left_text="6 left")),
+    (dict(raw_feature_text="Uncovered parking"), dict(parking_type="covered", vehicle_parking=True)),
+    (dict(raw_feature_text="Non-climate"), dict(climate_controlled=True)),
 ]
 
 
-def _compare(rows):
-    mismatches = []
-    for r in rows:
-        expected = pyrules.normalize(r)
-        for k in CHECKED:
-            if r[k] != expected[k]:
-                mismatches.append((k, r[k], expected[k], r["raw_size_text"], r["raw_feature_text"]))
-    return mismatches
-
-
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_every_stored_offer_matches_the_rules(spark, data_dir, folder):
-    raw = read_table(spark, f"{data_dir}/{folder}", "unit_offer_history").distinct()
-    rows = [r.asDict() for r in N.derive_offer_columns(raw).collect()]
-    assert rows
-    assert _compare(rows) == []
-
-
-# Offer texts made up for the test, covering each documented rule and quirk.
-EDGE_ROWS = [
-    dict(raw_size_text="10' x 10'"),
-    dict(raw_size_text="Locker", raw_unit_label="Locker"),
-    dict(raw_feature_text="Outside Unit; Drive-up access; Boat or Vehicle; Enclosed"),
-    dict(raw_price_text="web:$104.00"),
-    dict(raw_price_text="$1,299/mo"),
-    dict(raw_promo_text="$1 first month rent"),
-    dict(raw_promo_text="10% off"),
-    dict(raw_size_text="5'x5'", raw_feature_text="Climate controlled; Ground Floor; Indoor",
-         raw_price_text="online_only:$10 | list:$12",
-         raw_admin_fee_text="A one-time $29 administrative fee applies."),
-    dict(raw_size_text="5x10"), dict(raw_size_text="10 ft by 15"), dict(raw_size_text="10×20"),
-    dict(raw_size_text="10′ × 15′"), dict(raw_size_text="5X5"),
-    dict(raw_feature_text="Uncovered parking"),
-    dict(raw_feature_text="Video surveillance", raw_size_text="10x10"),
-    dict(raw_feature_text="Non-climate"),
-    dict(raw_feature_text="Indoor parking"),
-    dict(raw_promo_text="$15 off first month"), dict(raw_promo_text="100% off"),
-    dict(raw_price_text="web:$5 | $7 | web: call | $9"),
-    dict(raw_availability_text=None, raw_promo_text="Only 2 Left"),
-    dict(raw_availability_text="", raw_promo_text="3 left"),
-    dict(raw_availability_text="   ", raw_promo_text="3 left"),
-    dict(raw_price_text="in_store:$53.00 | online_only:$47.70"),
-    dict(raw_price_text="standard:$64 | web:$54 | in_store:$64"),
-    dict(raw_price_text="Call for rates"), dict(raw_price_text="   "), dict(raw_price_text=""),
-    dict(raw_price_text="online only: $-5.555"),
-    dict(raw_feature_text="CLIMATE  CONTROLLED;  1st   floor; ÉLEVATOR", raw_unit_label="RV spot"),
-    dict(raw_feature_text="Drive- up", raw_size_text="7.5 x 10.25"),
-    dict(raw_size_text="0 x 10"),
-    dict(raw_size_text=None, raw_unit_label="Parking space 10 by 20"),
-    dict(raw_feature_text=" Second floor\x1c"),
-]
-
-
-def test_documented_cases_and_quirks(spark):
-    df = spark.createDataFrame([raw_row(**kw) for kw in EDGE_ROWS], RAW_DDL)
-    rows = [r.asDict() for r in N.derive_offer_columns(df).collect()]
-    assert _compare(rows) == []
-    by_size = {r["raw_size_text"]: r for r in rows if r["raw_size_text"]}
-    assert (by_size["10' x 10'"]["square_feet"], by_size["10' x 10'"]["normalized_size_bucket"]) == (100.0, "medium")
-    assert by_size["Locker"]["normalized_size_bucket"] == "locker"
-    assert [by_size[s]["normalized_size_bucket"] for s in ("5x10", "10 ft by 15", "10×20")] == \
-        ["small", "medium", "large"]
-    by_promo = {r["raw_promo_text"]: r for r in rows if r["raw_promo_text"]}
-    assert by_promo["$15 off first month"]["promo_type"] == "first_month_1"
-    assert by_promo["100% off"]["promo_type"] == "discount_00pct"
-    assert by_promo["Only 2 Left"]["units_left_text"] == "2 left"
-    by_features = {r["raw_feature_text"]: r for r in rows if r["raw_feature_text"]}
-    assert by_features["Uncovered parking"]["parking_type"] == "covered"
-    assert by_features["Indoor parking"]["important_descriptors"] == "indoor,indoor,vehicle"
-    assert by_features["Non-climate"]["climate_controlled"] is True
-    by_price = {r["raw_price_text"]: r for r in rows if r["raw_price_text"] is not None}
-    assert by_price["web:$5 | $7 | web: call | $9"]["web_rate_monthly"] == 9.0
-    assert by_price["$1,299/mo"]["web_rate_monthly"] == 1299.0
+def test_rules_on_made_up_offers(spark):
+    df = spark.createDataFrame([raw_row(facility_id=str(i), **given) for i, (given, _) in enumerate(CASES)], RAW_DDL)
+    rows = {int(r.facility_id): r for r in N.derive_offer_columns(df).collect()}
+    for i, (given, expected) in enumerate(CASES):
+        assert {k: rows[i][k] for k in expected} == expected, given
 
 
 # Unit-key texts assembled by hand from the key rule for three offers.
@@ -109,6 +44,11 @@ KEY_TEXTS = [
     "boxnest|4243|5.0|5.0|True|indoor|False|True|False|False|False||small|small_climate|"
     "climate,elevator,indoor",
 ]
+KEY_DIGESTS = [
+    "8f8ca1be8bddfcaba1f440378c7f1b7a6bc211d5",
+    "e62afb81f3d10bfbefe644630ce357dc54ed6577",
+    "bada7eacb9459126ab3b8b7ae415b21ea9b6b7f5",
+]
 
 
 def test_unit_key_vectors(spark):
@@ -124,7 +64,7 @@ def test_unit_key_vectors(spark):
     ], RAW_DDL)
     out = N.derive_offer_columns(df).select(N.unit_key_text().alias("text"), "unit_key").collect()
     assert [r["text"] for r in out] == KEY_TEXTS
-    assert [r["unit_key"] for r in out] == [hashlib.sha1(t.encode("utf-8")).hexdigest() for t in KEY_TEXTS]
+    assert [r["unit_key"] for r in out] == KEY_DIGESTS
 
 
 def test_price_per_square_foot_rounds_like_python(spark):

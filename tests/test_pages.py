@@ -156,3 +156,22 @@ def test_page_choice_and_failures(spark):
               .collect()}
     assert set(chosen.values()) == {"static_cards"}
     assert len(chosen) == 3
+
+
+CARD = '<div class="csUnitFacilityListing" data-price="{}"><p>8x8</p></div>'
+
+
+def test_no_markup_hides_the_rest_of_a_page():
+    for between in ("<![foo bar]>", "<p>" * 5000, "<!-- note -->", "<?php x ?>", "<![CDATA[ x ]]>"):
+        page = html_cards.read_page("boxnest", CARD.format(31) + between + CARD.format(42))
+        assert len(page["cards"]) == 2, between[:20]
+
+
+def test_comment_separates_text():
+    assert html_cards.parse_html("<b>$21<!-- -->/mo</b>").text() == "$21 /mo"
+
+
+def test_deeply_nested_json_gives_no_object():
+    deep = "[" * 200_000 + "]" * 200_000
+    page = html_cards.read_page("roomvault", f'<script type="application/ld+json">{deep}</script>' + '<script type="application/ld+json">{"@type": "Place"}</script>')
+    assert [o["ld_type"] for o in page["ld_objects"]] == ["Place"]
