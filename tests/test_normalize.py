@@ -12,13 +12,14 @@ from stowlens.functions.text import round_half_even_exact
 from stowlens.operators import normalize as N
 from stowlens.sources.tables import read_table
 
-# Offer texts made up for the test, each with the values that the rules give them.
+# Offer texts made up for the test, each with the values that the rules give them. The
+# label "in_store" is none that the rules know, unlike "in store".
 CASES = [
     (dict(raw_size_text="12 x 7"), dict(width_ft=12.0, length_ft=7.0, square_feet=84.0, normalized_size_bucket="medium")),
     (dict(raw_size_text="8 ft by 25"), dict(square_feet=200.0, normalized_size_bucket="large")),
     (dict(raw_size_text="4×9"), dict(square_feet=36.0, normalized_size_bucket="small")),
     (dict(raw_size_text="Locker", raw_unit_label="Hall locker"), dict(square_feet=None, normalized_size_bucket="locker")),
-    (dict(raw_price_text="web:$31 | in_store:$38.50"), dict(web_rate_monthly=31.0, in_store_rate_monthly=38.5, best_visible_price_monthly=31.0)),
+    (dict(raw_price_text="web:$31 | in_store:$38.50"), dict(web_rate_monthly=31.0, in_store_rate_monthly=None, best_visible_price_monthly=31.0)),
     (dict(raw_price_text="$2,450/mo"), dict(web_rate_monthly=2450.0)),
     (dict(raw_price_text="Ask at the desk"), dict(web_rate_monthly=None, best_visible_price_monthly=None)),
     (dict(raw_price_text="web:$40", raw_size_text="8x10"), dict(price_per_sqft_month=0.5)),
