@@ -1,109 +1,230 @@
-"""Removing passages that an earlier document has, found by distributed prefix doubling.
+"""Removing passages that an earlier document has, by prefix doubling over sampled places.
 
-Every position of every text is ranked by the bytes that start there. Ranks of short
-prefixes come first; the ranks of a position and of the one right behind its prefix then
-rank prefixes twice as long. Positions whose prefix no other document has drop out after
-each round, so later rounds sort only what may still be repeated.
+Every passage of the threshold length holds one sampled half-length prefix: the one with the
+smallest name among those inside it. Equal passages hold the same one, so Spark first ranks
+only the sampled prefixes, and whole stretches of text, by the documents that have them. A
+stretch that a document with a smaller id has goes as a whole. Elsewhere only passages whose
+sampled prefix another document shares are doubled to full length and ranked again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowlens.llm.batches import chunks
-from stowlens.session import materialize
 
 MIN_BYTES = 50
-#: Longest first prefix, in bytes.
-FIRST = 32
+#: Passage starts handled at once in a task.
+BLOCK = 1 << 19
+#: Average passage starts of a stretch (a power of two).
+STRETCH = 256
+#: Most passage starts of a piece, one bit each.
+PIECE = 32
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def prefix_lengths(threshold: int) -> list[int]:
-    """Growing prefix lengths up to the threshold, each at most twice the one before."""
-    lengths = [threshold]
-    while lengths[0] > FIRST:
-        lengths.insert(0, (lengths[0] + 1) // 2)
-    return lengths
+class Starts(NamedTuple):
+    """The passage starts of some texts, and the stretches they form."""
+
+    text: np.ndarray
+    at: np.ndarray
+    anchor: np.ndarray  #: name of the sampled prefix inside the passage
+    heads: np.ndarray  #: first start of each stretch
+    stretch: np.ndarray  #: name of each stretch
+
+
+def mixed(name: np.ndarray) -> np.ndarray:
+    name = name * ODD
+    return name ^ name >> np.uint64(29)
 
 
 def prefix_names(text: bytes, length: int) -> np.ndarray:
     """A 64-bit name for the ``length`` (8 or more) bytes from each place of a text."""
     n = len(text) - length + 1
-    if n <= 0:
-        return np.empty(0, np.int64)
     eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     name = np.zeros(n, np.uint64)
     for at in [*range(0, length - 8, 8), length - 8]:
-        name = (name ^ eight[at:at + n]) * np.uint64(0x9E3779B97F4A7C15)
-        name ^= name >> np.uint64(29)
-    return name.view(np.int64)
+        name = mixed(name ^ eight[at:at + n])
+    return name
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbours."""
+    n, done = len(values) - width + 1, 1
+    while 2 * done <= width:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    return np.minimum(values[:n], values[width - done:width - done + n])
+
+
+def passage_starts(texts: list[bytes], threshold: int) -> Iterator[Starts]:
+    """All passage starts of the texts, about ``BLOCK`` at a time. Names are even numbers."""
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        for at in range(0, len(text) - threshold + 1, BLOCK):
+            held.append((number, at, text[at:at + BLOCK + threshold - 1]))
+            size += len(held[-1][2])
+            if size >= BLOCK:
+                yield measure(held, threshold)
+                held, size = [], 0
+    if held:
+        yield measure(held, threshold)
+
+
+def measure(parts: list[tuple[int, int, bytes]], threshold: int) -> Starts:
+    numbers, offsets, data = zip(*parts)
+    length = np.array([len(d) for d in data])
+    count = length - threshold + 1
+    first = np.cumsum(count) - count
+    inside = np.arange(count.sum()) - np.repeat(first, count)
+    place = inside + np.repeat(np.cumsum(length) - length, count)
+    half = (threshold + 1) // 2
+    short = prefix_names(b"".join(data), half)
+    here = short[place]
+    cut = here >> np.uint64(20) & np.uint64(STRETCH - 1) == 0
+    cut[first] = True
+    heads = np.flatnonzero(cut)
+    order = np.arange(len(here)) - np.repeat(heads, np.diff(heads, append=len(here)))
+    whole = mixed(here) + short[place + threshold - half]
+    stretch = np.add.reduceat(mixed(mixed(whole) + order.astype(np.uint64)), heads)
+    even = ~np.uint64(1)
+    return Starts(np.repeat(numbers, count), inside + np.repeat(offsets, count),
+                  smallest(short, threshold - half + 1)[place] & even, heads, stretch & even)
+
+
+def breaks(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
+def shared_names(docs: DataFrame, threshold: int) -> DataFrame:
+    """For each id the names that another id has too, plus one where a smaller id has them."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches):
+            for s in passage_starts(texts, threshold):
+                runs = breaks(s.text, s.anchor)
+                names = np.concatenate([s.anchor[runs], s.stretch]).view(np.int64)
+                ids = batch.column(0).take(pa.array(np.concatenate([s.text[runs], s.text[s.heads]])))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(names)], names=["id", "name"])
 
+    kind = docs.schema["id"].dataType.simpleString()
+    named = docs.where("id is not null").select("id", "__text").mapInArrow(name, f"id {kind}, name long")
+    same = Window.partitionBy("name")
+    ranked = named.select("id", "name", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
+    late = F.when(F.col("first") < F.col("id"), 1).otherwise(0)
+    return ranked.where("first < last").groupBy("id").agg(F.collect_list(F.col("name") + late).alias("names"))
 
-def repeated_starts(rows: DataFrame, threshold: int) -> DataFrame:
-    """``row`` and ``at`` of the positions whose ``threshold`` bytes also start in a row with a smaller id."""
-    first, *longer = prefix_lengths(threshold)
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches):
-            names = [prefix_names(t, first) for t in texts]
-            count = np.fromiter(map(len, names), np.int64, len(names))
-            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            of_text = pa.array(np.repeat(np.arange(len(texts)), count))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i).take(of_text) for i in (0, 1)), pa.array(place.astype(np.int32)), pa.array(np.concatenate(names))],
-                names=["id", "row", "at", "name"])
+def members(names: np.ndarray, text: np.ndarray, found: np.ndarray, found_text: np.ndarray) -> np.ndarray:
+    """Which names are among those found for their own text."""
+    return np.isin(names + mixed(text.astype(np.uint64)), found + mixed(found_text.astype(np.uint64)))
 
-    kind = rows.schema["id"].dataType.simpleString()
-    ranked = rerank(rows.select("id", "row", "__text").mapInArrow(name, f"id {kind}, row long, at int, name long"), ["name"])
-    for shorter, length in zip([first, *longer], longer):
-        behind = ranked.select("row", (F.col("at") - (length - shorter)).alias("at"), F.col("rank").alias("next"))
-        ranked = rerank(ranked.join(behind, ["row", "at"]).select("id", "row", "at", "rank", "next"), ["rank", "next"])
-    return ranked.where("id > first").select("row", "at")
+
+def found_names(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The names of a list column, and the row of each."""
+    sizes = np.array([len(v) if v.is_valid else 0 for v in column], np.int64)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def late_stretches(s: Starts, found: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return members(s.stretch + np.uint64(1), s.text[s.heads], found, row)
 
 
-def rerank(positions: DataFrame, prefix: list[str]) -> DataFrame:
-    """Rank positions by prefix (the rank is the smallest position that has it), leaving out
-    those that only one document has."""
-    groups = positions.groupBy(*prefix).agg(F.min(F.struct("row", "at")).alias("rank_"), F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = groups.where("first < last").drop("last")
-    return materialize(positions.join(shared, prefix).select("id", "row", "at", F.col("rank_").alias("rank"), "first"))
+def repeated_places(texts: DataFrame, threshold: int) -> DataFrame:
+    """For each id the passages outside late stretches that a smaller id has: places from
+    ``at`` on, one bit of ``bits`` each, in the text with the hash ``th``."""
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data in chunks(batches):
+            found, row = found_names(batch.column(3))
+            for s in passage_starts(data, threshold):
+                runs = breaks(s.text, s.anchor)
+                shared = members(s.anchor[runs], s.text[runs], found & ~np.uint64(1), row)
+                late = late_stretches(s, found, row)
+                open_ = np.flatnonzero(np.repeat(shared, np.diff(runs, append=len(s.at)))
+                                       & ~np.repeat(late, np.diff(s.heads, append=len(s.at))))
+                if not len(open_):
+                    continue
+                begin = breaks(s.text[open_], s.anchor[open_], s.at[open_] - np.arange(len(open_)))
+                order = np.arange(len(open_)) - np.repeat(begin, np.diff(begin, append=len(open_)))
+                begin = np.flatnonzero(order % PIECE == 0)
+                size = np.diff(begin, append=len(open_))
+                text, at = s.text[open_[begin]], s.at[open_[begin]]
+                piece = [data[t][a:a + n + threshold - 1] for t, a, n in zip(text.tolist(), at.tolist(), size.tolist())]
+                of = pa.array(text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(s.anchor[open_[begin]].view(np.int64)), pa.array(at.astype(np.int32)), pa.array(piece, pa.binary())],
+                    names=["id", "th", "anchor", "at", "piece"])
+
+    pieces = texts.where("names is not null").mapInArrow(cut, f"id {kind}, th long, anchor long, at int, piece binary")
+    last = F.octet_length("piece") - threshold
+    passages = pieces.repartition("anchor").select("*", F.explode(F.sequence(F.lit(0), last)).alias("bit")).select(
+        "id", "th", "anchor", "at", "bit", F.xxhash64(F.substring("piece", F.col("bit") + 1, F.lit(threshold))).alias("name"))
+    ranked = passages.withColumn("first", F.min("id").over(Window.partitionBy("anchor", "name"))).where("first < id")
+    bits = ranked.groupBy("anchor", "id", "th", "at").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("bits"))
+    return bits.groupBy("id").agg(F.collect_list(F.struct("th", "at", "bits")).alias("places"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = MIN_BYTES) -> DataFrame:
-    """Remove every byte inside ``threshold`` bytes that also start in a document with a smaller id.
+    """Remove every byte inside ``threshold`` (16 or more) bytes that also start in a document with a smaller id.
 
     Texts are UTF-8 bytes of less than 2 GB, matches never cross documents, and passages are
     judged on the input. Returns one row per input row: ``id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept`` (the remaining bytes). NULL is an empty text. Rows
     with the same id are no source for each other, and rows without an id none for any.
     """
-    rows = materialize(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                                   F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("__text")))
-    starts = repeated_starts(rows, threshold).groupBy("row").agg(F.collect_list("at").alias("starts"))
-    joined = rows.join(starts, "row", "left").select("id", "__text", "starts")
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("th"), text.alias("__text"))
+    texts = rows.join(shared_names(rows, threshold), "id", "left").select("id", "th", "__text", "names")
+    joined = texts.join(repeated_places(texts, threshold), "id", "left")
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches):
-            removed, spans, kept = [], [], []
-            for text, found in zip(texts, batch.column(2)):
-                edges = np.zeros(len(text) + 1, np.int64)
-                if found.is_valid:
-                    at = found.values.to_numpy()
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + threshold, -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                removed.append(int(gone.sum()))
-                spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+        for batch, data in chunks(batches):
+            found, row = found_names(batch.column(3))
+            is_late = found & np.uint64(1) == 1
+            found, row = found[is_late], row[is_late]
+            touched = set(row.tolist())
+            spans: list[list] = [[] for _ in data]
+            for s in passage_starts([t if i in touched else b"" for i, t in enumerate(data)], threshold):
+                late = late_stretches(s, found, row)
+                size = np.diff(s.heads, append=len(s.at))[late]
+                for i, at, n in zip(s.text[s.heads[late]].tolist(), s.at[s.heads[late]].tolist(), size.tolist()):
+                    spans[i].append((at, at + n + threshold - 1))
+            out = [remaining(t, v, p.values if p.is_valid else None, th, threshold)
+                   for t, v, p, th in zip(data, spans, batch.column(4), batch.column(1).to_pylist())]
+            removed, runs, kept = zip(*out)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                [batch.column(0), pa.array([len(t) for t in data], pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return joined.mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
+
+def remaining(text: bytes, spans: list[tuple[int, int]], places: pa.StructArray | None, th: int, threshold: int) -> tuple[int, int, bytes]:
+    """Removed bytes, removed runs and what is left of a text."""
+    if not spans and places is None:
+        return 0, 0, text
+    edges = np.zeros(len(text) + 1, np.int32)
+    if spans:
+        begin, end = np.array(spans).T
+        np.add.at(edges, begin, 1)
+        np.add.at(edges, end, -1)
+    if places is not None:
+        own = places.field("th").to_numpy() == th
+        piece, bit = np.nonzero(places.field("bits").to_numpy()[own, None] >> np.arange(PIECE) & 1)
+        at = places.field("at").to_numpy()[own][piece] + bit
+        np.add.at(edges, at, 1)
+        np.add.at(edges, at + threshold, -1)
+    gone = np.cumsum(edges, dtype=np.int32)[:-1] > 0
+    runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + bool(len(gone) and gone[0])
+    return int(gone.sum()), int(runs), np.frombuffer(text, np.uint8)[~gone].tobytes()

@@ -77,6 +77,18 @@ def test_repeated_passages(docs, texts, nothing):
     assert suffixdedup.drop_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [1 << 19, 70])
+def test_passage_starts_are_the_same_in_blocks(monkeypatch, texts, block):
+    monkeypatch.setattr(suffixdedup, "BLOCK", block)
+    data = [(t or "").encode() for t in texts]
+    seen, names = [], {}
+    for s in suffixdedup.passage_starts(data, 50):
+        for text, at, anchor in zip(s.text.tolist(), s.at.tolist(), s.anchor.tolist()):
+            seen.append((text, at))
+            assert names.setdefault(data[text][at:at + 50], anchor) == anchor
+    assert seen == [(i, k) for i, t in enumerate(data) for k in range(len(t) - 49)]
+
+
 def test_fingerprints():
     texts = [b"", b"One", b"one two THREE four one two three", b"a b"]
     for text, got in zip(texts, simhash.fingerprint_texts(texts).view(np.uint64).tolist()):
