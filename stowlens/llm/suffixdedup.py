@@ -1,10 +1,10 @@
 """Removing passages that an earlier document has, by prefix doubling over sampled places.
 
 Every passage of the threshold length holds one sampled half-length prefix: the one with the
-smallest name among those inside it. Equal passages hold the same one, so Spark first ranks
-only the sampled prefixes, and whole stretches of text, by the documents that have them. A
-stretch that a document with a smaller id has goes as a whole. Elsewhere only passages whose
-sampled prefix another document shares are doubled to full length and ranked again.
+smallest name among those inside it, and equal passages hold the same one. First, whole
+stretches of text that a document with a smaller id has are found and set aside. In what is
+left, Spark ranks only the sampled prefixes by the documents that have them; passages whose
+sampled prefix another document shares are then doubled to full length and ranked again.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def passage_starts(texts: list[bytes], threshold: int) -> Iterator[Starts]:
-    """All passage starts of the texts, about ``BLOCK`` at a time. Names are even numbers."""
+    """All passage starts of the texts, about ``BLOCK`` at a time."""
     held, size = [], 0
     for number, text in enumerate(texts):
         for at in range(0, len(text) - threshold + 1, BLOCK):
@@ -93,9 +93,8 @@ def measure(parts: list[tuple[int, int, bytes]], threshold: int) -> Starts:
     order = np.arange(len(here)) - np.repeat(heads, np.diff(heads, append=len(here)))
     whole = mixed(here) + short[place + threshold - half]
     stretch = np.add.reduceat(mixed(mixed(whole) + order.astype(np.uint64)), heads)
-    even = ~np.uint64(1)
     return Starts(np.repeat(numbers, count), inside + np.repeat(offsets, count),
-                  smallest(short, threshold - half + 1)[place] & even, heads, stretch & even)
+                  smallest(short, threshold - half + 1)[place], heads, stretch)
 
 
 def breaks(*columns: np.ndarray) -> np.ndarray:
@@ -105,37 +104,48 @@ def breaks(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def shared_names(docs: DataFrame, threshold: int) -> DataFrame:
-    """For each id the names that another id has too, plus one where a smaller id has them."""
+def members(names: np.ndarray, text: np.ndarray, listed: pa.Array) -> np.ndarray:
+    """Which names are among those that a list column has for their text."""
+    size = np.array([len(v) if v.is_valid else 0 for v in listed], np.int64)
+    found = listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    salt = mixed(np.arange(len(size), dtype=np.uint64))
+    return np.isin(names + salt[text], found + np.repeat(salt, size))
+
+
+def late_stretches(rows: DataFrame, threshold: int) -> DataFrame:
+    """For each id the stretches that a smaller id has too."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             for s in passage_starts(texts, threshold):
-                runs = breaks(s.text, s.anchor)
-                names = np.concatenate([s.anchor[runs], s.stretch]).view(np.int64)
-                ids = batch.column(0).take(pa.array(np.concatenate([s.text[runs], s.text[s.heads]])))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(names)], names=["id", "name"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    named = docs.where("id is not null").select("id", "__text").mapInArrow(name, f"id {kind}, name long")
-    same = Window.partitionBy("name")
-    ranked = named.select("id", "name", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
-    late = F.when(F.col("first") < F.col("id"), 1).otherwise(0)
-    return ranked.where("first < last").groupBy("id").agg(F.collect_list(F.col("name") + late).alias("names"))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(s.text[s.heads])), pa.array(s.stretch.view(np.int64))], names=["id", "name"])
 
+    kind = rows.schema["id"].dataType.simpleString()
+    named = rows.where("id is not null").select("id", "__text").mapInArrow(name, f"id {kind}, name long")
+    ranked = named.withColumn("first", F.min("id").over(Window.partitionBy("name")))
+    return ranked.where("first < id").groupBy("id").agg(F.collect_list("name").alias("late"))
 
-def members(names: np.ndarray, text: np.ndarray, found: np.ndarray, found_text: np.ndarray) -> np.ndarray:
-    """Which names are among those found for their own text."""
-    return np.isin(names + mixed(text.astype(np.uint64)), found + mixed(found_text.astype(np.uint64)))
 
+def left_open(s: Starts, late: pa.Array) -> np.ndarray:
+    """The passage starts outside late stretches."""
+    gone = members(s.stretch, s.text[s.heads], late)
+    return np.flatnonzero(~np.repeat(gone, np.diff(s.heads, append=len(s.at))))
 
-def found_names(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The names of a list column, and the row of each."""
-    sizes = np.array([len(v) if v.is_valid else 0 for v in column], np.int64)
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), np.repeat(np.arange(len(sizes)), sizes)
 
+def shared_prefixes(texts: DataFrame, threshold: int) -> DataFrame:
+    """For each id the sampled prefixes, outside late stretches, that another id has too."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data in chunks(batches):
+            for s in passage_starts(data, threshold):
+                rest = left_open(s, batch.column(3))
+                if len(rest):
+                    rest = rest[breaks(s.text[rest], s.anchor[rest])]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(s.text[rest])), pa.array(s.anchor[rest].view(np.int64))], names=["id", "name"])
 
-def late_stretches(s: Starts, found: np.ndarray, row: np.ndarray) -> np.ndarray:
-    return members(s.stretch + np.uint64(1), s.text[s.heads], found, row)
+    kind = texts.schema["id"].dataType.simpleString()
+    same = Window.partitionBy("name")
+    named = texts.where("id is not null").mapInArrow(name, f"id {kind}, name long")
+    ranked = named.select("id", "name", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
+    return ranked.where("first < last").groupBy("id").agg(F.collect_list("name").alias("shared"))
 
 
 def repeated_places(texts: DataFrame, threshold: int) -> DataFrame:
@@ -145,27 +155,23 @@ def repeated_places(texts: DataFrame, threshold: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in chunks(batches):
-            found, row = found_names(batch.column(3))
             for s in passage_starts(data, threshold):
-                runs = breaks(s.text, s.anchor)
-                shared = members(s.anchor[runs], s.text[runs], found & ~np.uint64(1), row)
-                late = late_stretches(s, found, row)
-                open_ = np.flatnonzero(np.repeat(shared, np.diff(runs, append=len(s.at)))
-                                       & ~np.repeat(late, np.diff(s.heads, append=len(s.at))))
-                if not len(open_):
+                rest = left_open(s, batch.column(3))
+                rest = rest[members(s.anchor[rest], s.text[rest], batch.column(4))]
+                if not len(rest):
                     continue
-                begin = breaks(s.text[open_], s.anchor[open_], s.at[open_] - np.arange(len(open_)))
-                order = np.arange(len(open_)) - np.repeat(begin, np.diff(begin, append=len(open_)))
+                begin = breaks(s.text[rest], s.anchor[rest], s.at[rest] - np.arange(len(rest)))
+                order = np.arange(len(rest)) - np.repeat(begin, np.diff(begin, append=len(rest)))
                 begin = np.flatnonzero(order % PIECE == 0)
-                size = np.diff(begin, append=len(open_))
-                text, at = s.text[open_[begin]], s.at[open_[begin]]
+                size = np.diff(begin, append=len(rest))
+                text, at = s.text[rest[begin]], s.at[rest[begin]]
                 piece = [data[t][a:a + n + threshold - 1] for t, a, n in zip(text.tolist(), at.tolist(), size.tolist())]
                 of = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(s.anchor[open_[begin]].view(np.int64)), pa.array(at.astype(np.int32)), pa.array(piece, pa.binary())],
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(s.anchor[rest[begin]].view(np.int64)), pa.array(at.astype(np.int32)), pa.array(piece, pa.binary())],
                     names=["id", "th", "anchor", "at", "piece"])
 
-    pieces = texts.where("names is not null").mapInArrow(cut, f"id {kind}, th long, anchor long, at int, piece binary")
+    pieces = texts.join(shared_prefixes(texts, threshold), "id").mapInArrow(cut, f"id {kind}, th long, anchor long, at int, piece binary")
     last = F.octet_length("piece") - threshold
     passages = pieces.repartition("anchor").select("*", F.explode(F.sequence(F.lit(0), last)).alias("bit")).select(
         "id", "th", "anchor", "at", "bit", F.xxhash64(F.substring("piece", F.col("bit") + 1, F.lit(threshold))).alias("name"))
@@ -184,19 +190,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("th"), text.alias("__text"))
-    texts = rows.join(shared_names(rows, threshold), "id", "left").select("id", "th", "__text", "names")
+    texts = rows.join(late_stretches(rows, threshold), "id", "left")
     joined = texts.join(repeated_places(texts, threshold), "id", "left")
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data in chunks(batches):
-            found, row = found_names(batch.column(3))
-            is_late = found & np.uint64(1) == 1
-            found, row = found[is_late], row[is_late]
-            touched = set(row.tolist())
             spans: list[list] = [[] for _ in data]
-            for s in passage_starts([t if i in touched else b"" for i, t in enumerate(data)], threshold):
-                late = late_stretches(s, found, row)
+            for s in passage_starts([t if v.is_valid else b"" for t, v in zip(data, batch.column(3))], threshold):
+                late = members(s.stretch, s.text[s.heads], batch.column(3))
                 size = np.diff(s.heads, append=len(s.at))[late]
                 for i, at, n in zip(s.text[s.heads[late]].tolist(), s.at[s.heads[late]].tolist(), size.tolist()):
                     spans[i].append((at, at + n + threshold - 1))
