@@ -143,7 +143,7 @@ def shared_prefixes(texts: DataFrame, threshold: int) -> DataFrame:
 
     kind = texts.schema["id"].dataType.simpleString()
     same = Window.partitionBy("name")
-    named = texts.where("id is not null").mapInArrow(name, f"id {kind}, name long")
+    named = texts.mapInArrow(name, f"id {kind}, name long").where("id is not null")
     ranked = named.select("id", "name", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
     return ranked.where("first < last").groupBy("id").agg(F.collect_list("name").alias("shared"))
 
@@ -171,7 +171,8 @@ def repeated_places(texts: DataFrame, threshold: int) -> DataFrame:
                     [batch.column(0).take(of), batch.column(1).take(of), pa.array(s.anchor[rest[begin]].view(np.int64)), pa.array(at.astype(np.int32)), pa.array(piece, pa.binary())],
                     names=["id", "th", "anchor", "at", "piece"])
 
-    pieces = texts.join(shared_prefixes(texts, threshold), "id").mapInArrow(cut, f"id {kind}, th long, anchor long, at int, piece binary")
+    # A left join, like the last one, so that all steps read one shuffle of the texts.
+    pieces = texts.join(shared_prefixes(texts, threshold), "id", "left").mapInArrow(cut, f"id {kind}, th long, anchor long, at int, piece binary")
     last = F.octet_length("piece") - threshold
     passages = pieces.repartition("anchor").select("*", F.explode(F.sequence(F.lit(0), last)).alias("bit")).select(
         "id", "th", "anchor", "at", "bit", F.xxhash64(F.substring("piece", F.col("bit") + 1, F.lit(threshold))).alias("name"))
