@@ -95,7 +95,11 @@ def python_float_text(x: Column) -> Column:
     round-trip digits: Spark's own double-to-string where Java also prints plain
     notation (1e-3 to 1e7), and the same digits through an exact decimal where
     Python prints plain notation but Java would not (1e-4 to 1e-3, 1e7 to 1e16).
+    Beyond that both print an exponent, Python's with a sign and two digits or more.
     """
+    java = x.cast("string")
+    for pattern, python in ((r"\.0E", "E"), (r"E(\d)", "e+$1"), ("E-", "e-"), (r"e([+-])(\d)$", "e$10$2")):
+        java = F.regexp_replace(java, pattern, python)
     a = F.abs(x)
     integral = (x == F.floor(x)) & (a < F.lit(1e16))
     java_plain = (a >= F.lit(1e-3)) & (a < F.lit(1e7))
@@ -106,7 +110,7 @@ def python_float_text(x: Column) -> Column:
         .when(integral, F.concat(x.cast("decimal(20,0)").cast("string"), F.lit(".0")))
         .when(java_plain, x.cast("string"))
         .when(python_plain, via_decimal)
-        .otherwise(x.cast("string"))
+        .otherwise(java)
     )
 
 

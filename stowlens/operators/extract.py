@@ -43,6 +43,9 @@ FEATURE_CODES = [
 # A dollar amount in a price element; a comma ends the amount.
 CARD_PRICE_PATTERN = r"\$\s*\d+(?:\.\d{1,2})?"
 
+# Zero as JSON writes it: no further leading zeros.
+JSON_ZERO = r"^-?0(\.0+)?([eE][+-]?\d+)?$"
+
 _S = StringType()
 # Offer entries of the embedded page state; every leaf is read as text.
 EMBEDDED_OFFER = ArrayType(StructType([
@@ -71,11 +74,10 @@ def _null_s() -> Column:
 
 
 def truthy(c: Column) -> Column:
-    """JSON leaf read as text is set: not NULL, empty, false or zero."""
-    num = c.try_cast("double")
+    """JSON leaf read as text is set: not NULL, empty, false or a JSON zero (``000`` is text)."""
     return (
         c.isNotNull() & (c != "") & (F.lower(c) != "false") & (F.lower(c) != "null")
-        & F.coalesce(num != 0, F.lit(True))
+        & ~c.rlike(JSON_ZERO)
     )
 
 

@@ -629,7 +629,7 @@ def validate_offer_history(spark: SparkSession, root: str) -> DataFrame:
     good, bad = split_offers(ds.history.distinct(), ds.run_records)
     store = _store(spark, "validated-history")
     store.append(OFFERS, good)
-    bad.write.mode("overwrite").partitionBy("run_id").parquet(store.path(QUARANTINE))
+    bad.write.mode("overwrite").partitionBy("reason").parquet(store.path(QUARANTINE))
     return spark.read.schema(bad.schema).parquet(store.path(QUARANTINE)).select(*bad.columns)
 
 

@@ -29,7 +29,7 @@ PARTITIONS = {
     NORMALIZED: ["scrape_date", "run_id"],
     DELTAS: ["run_id"],
     RUN_LOG: ["run_id"],
-    QUARANTINE: ["run_id"],
+    QUARANTINE: ["reason"],
 }
 
 SCHEMAS = {

@@ -95,7 +95,7 @@ def test_normalization_keeps_every_row(spark, data_dir):
 
 def test_key_numbers_print_like_python(spark):
     values = [10.0, 7.5, 0.5, 12.25, 1e7, 12345678.9, 98765432.125, 0.0005, 0.00025, 3.3333333333333335,
-              1e15 + 0.5, 123456.789, 2.0 ** 40 + 0.25]
+              1e15 + 0.5, 123456.789, 2.0 ** 40 + 0.25, 1e16, 1.5e17, 1e-5, 1.25e-5, -3e-12, 2.5e-105]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     from stowlens.functions.text import python_float_text
 

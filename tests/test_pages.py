@@ -175,3 +175,13 @@ def test_deeply_nested_json_gives_no_object():
     deep = "[" * 200_000 + "]" * 200_000
     page = html_cards.read_page("roomvault", f'<script type="application/ld+json">{deep}</script>' + '<script type="application/ld+json">{"@type": "Place"}</script>')
     assert [o["ld_type"] for o in page["ld_objects"]] == ["Place"]
+
+
+def test_only_json_zeros_count_as_unset(spark):
+    from pyspark.sql import functions as F
+
+    from stowlens.operators.extract import truthy
+
+    expected = {"000": True, "00": True, "7": True, "0": False, "0.0": False, "-0": False, "0e5": False, "": False, "false": False}
+    rows = spark.createDataFrame([(v,) for v in expected], "x string").select("x", truthy(F.col("x")).alias("set"))
+    assert {r.x: r.set for r in rows.collect()} == expected
