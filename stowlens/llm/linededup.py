@@ -1,5 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, up to a few edits.
 
+Equal lines of any length meet in a group-by on their digests; lines that are long enough
+are also compared with slightly different ones.
 Two lines at most k edits apart agree on one of any k + 1 segments of the shorter one, a
 little shifted at most. Each line is indexed by its segments and probes the segments that a
 line of its own or a slightly smaller length could have. Lines that meet are compared by a
@@ -22,7 +24,8 @@ from stowlens.llm.batches import chunks
 from stowlens.session import materialize
 
 MAX_EDITS = 2
-#: Shorter lines (in code points) recur in ordinary text and are left alone.
+#: Shorter lines (in code points) go only if they repeat an earlier one exactly: a few edits
+#: can turn a short line into an unrelated one.
 MIN_CHARS = 40
 
 #: Names of lines to compare (8 bytes each) up to which they are broadcast.
@@ -105,6 +108,11 @@ def lines_of(text: bytes, min_chars: int) -> Iterator[tuple[int, str]]:
             yield i, line
 
 
+def countable(text: bytes, min_chars: int) -> Iterator[tuple[int, str]]:
+    """The lines that can repeat another: all but short blank ones, which only part paragraphs."""
+    return ((i, line) for i, line in lines_of(text, 1) if len(line) >= min_chars or not line.isspace())
+
+
 def digest(line: str) -> bytes:
     return xxhash.xxh3_128_digest(line)
 
@@ -158,11 +166,12 @@ def similar_lines(source: DataFrame, max_edits: int, min_chars: int) -> DataFram
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
                         min_chars: int = MIN_CHARS) -> DataFrame:
-    """Remove each line that is at most ``max_edits`` edits from an earlier one.
+    """Remove each line that repeats an earlier one, up to ``max_edits`` edits if both have
+    ``min_chars`` code points or more, else exactly.
 
     Earlier means a smaller id, or a smaller line number in the same document; lines are
-    judged on the input, so a line also goes if the earlier one goes itself. Only lines of
-    ``min_chars`` code points or more take part. Returns the rows of ``docs`` with the new
+    judged on the input, so a line also goes if the earlier one goes itself. Blank lines of
+    under ``min_chars`` stay. Returns the rows of ``docs`` with the new
     text and two more columns, ``n_lines`` and ``n_removed``. NULL stays NULL with no lines;
     rows that repeat both id and text count as one document. An id of NULL comes first.
     """
@@ -172,7 +181,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches):
-            found = [(i, at, digest(line)) for i, text in enumerate(texts) for at, line in lines_of(text, min_chars)]
+            found = [(i, at, digest(line)) for i, text in enumerate(texts) for at, line in countable(text, min_chars)]
             row, at, line = zip(*found) if found else ((), (), ())
             index = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays([rows.column(0).take(index), rows.column(1).take(index), pa.array(at, pa.int32()), pa.array(line, pa.binary())],

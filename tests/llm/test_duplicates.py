@@ -48,17 +48,18 @@ def test_repeated_lines(spark, nothing, monkeypatch, broadcast):
     monkeypatch.setattr(linededup, "BROADCAST_LINES", broadcast)
     rng = random.Random(3)
     pool = ["".join(rng.choice("abcdefgh ij") for _ in range(rng.randint(41, 55))) for _ in range(12)]
-    texts = ["\n".join(edited(rng, rng.choice(pool), rng.choice([0, 0, 1, 3])) for _ in range(rng.randint(1, 5))) + "\nshort" for _ in range(25)] + [None, ""]
+    texts = ["\n".join(edited(rng, rng.choice(pool), rng.choice([0, 0, 1, 3])) for _ in range(rng.randint(1, 5))) + f"\n\n \nshort {i % 9}\nshort" for i in range(25)] + [None, ""]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id int, text string, line string, at int")
     got = {r.doc_id: (r.text, r.n_removed) for r in linededup.drop_repeated_lines(docs).collect()}
     seen: list[str] = []
+    short: list[str] = []
     for i, text in enumerate(texts):
         kept, gone = [], 0
         for line in (text or "").split("\n"):
-            repeated = len(line) >= 40 and any(distance(line, s) <= 2 for s in seen)
+            repeated = any(distance(line, s) <= 2 for s in seen) if len(line) >= 40 else bool(line.strip()) and line in short
             gone += repeated
             kept += [] if repeated else [line]
-            seen += [line] if len(line) >= 40 else []
+            (seen if len(line) >= 40 else short).append(line)
         assert got[i] == (None if text is None else "\n".join(kept), gone), i
     assert linededup.drop_repeated_lines(nothing).count() == 0
 
