@@ -33,6 +33,20 @@ def test_license_places(spark):
     assert [s.label for s in changed] == ["mit"] and 0.7 <= changed[0].coverage < 1
 
 
+def test_short_notices_by_their_words(spark):
+    gpl, cc = "licensed under the GNU General Public License", "licensed under a Creative Commons Attribution"
+    cases = [(f"{gpl}, version 3", ["gpl-3"]), (f"{gpl}, either version 3 of it", ["gpl-3"]), (f"{gpl} v3", ["gpl-3"]),
+             (f"{gpl}, version 2", []), (f"{gpl}, version 2. 3 files", []), (gpl, []), (f"{gpl.replace('GNU', 'GNU Lesser')}, version 3", []),
+             (f"{cc} 4.0 International License", ["cc-by"]), (f"{cc} 3.0 International License", ["cc-by"]),
+             (f"{cc}-NonCommercial 4.0 International License", []),
+             ("All rights reserved. " * 3, ["all-rights-reserved"] * 3), ("all rights are reserved", [])]
+    rows = [(i, f"This is {text}") for i, (text, _) in enumerate(cases)]
+    got = licenses.scan(spark.createDataFrame(rows + rows[:1], "doc_id int, text string")).collect()
+    assert len(got) == len(cases) + 1
+    for r in got:
+        assert [s.label for s in r.spans or []] == cases[r.id][1], cases[r.id]
+
+
 @pytest.mark.parametrize("broadcast", [1_000_000, 0])
 def test_overlap(spark, docs, texts, nothing, monkeypatch, broadcast):
     monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", broadcast)
