@@ -110,6 +110,46 @@ def link_group(values: np.ndarray, max_bits: int) -> np.ndarray:
     return np.column_stack([values[moved], values[group[moved]]])
 
 
+def link_keys(batches: Iterator[pa.RecordBatch], max_bits: int, block: int) -> Iterator[pa.RecordBatch]:
+    """Links within each key of rows (key, fingerprint) sorted by key, and all rows of keys
+    with over ``block`` fingerprints, which are left to compare, with their key."""
+    last, held = None, np.empty(0, np.int64)  # the key that may go on in the next batch
+    aside = None  # the key whose rows pass through uncompared, if it may go on
+    for batch in batches:
+        keys, values = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if aside is not None:
+            n = int(np.searchsorted(keys, aside, "right"))
+            yield as_rows(values[:n], values[:n], keys[:n])
+            keys, values = keys[n:], values[n:]
+        if not len(keys):
+            continue
+        aside = None
+        if len(held):
+            keys, values = np.concatenate([np.full(len(held), last), keys]), np.concatenate([held, values])
+        begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        size = np.diff(np.append(begin, len(keys)))
+        last, held = keys[-1], values[begin[-1]:]
+        if len(held) > block:
+            aside = last
+            yield as_rows(held, held, np.full(len(held), last))
+            held = held[:0]
+        begin, size = begin[:-1], size[:-1]
+        for b, n in zip(begin[size > 2], size[size > 2]):
+            group = values[b:b + n]
+            if n > block:
+                yield as_rows(group, group, keys[b:b + n])
+            else:
+                found = link_group(group.view(np.uint64), max_bits).view(np.int64)
+                yield as_rows(found[:, 0], found[:, 1])
+        two = begin[size == 2]
+        a, b = values[two], values[two + 1]
+        close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
+        yield as_rows(a[close], b[close])
+    if len(held) > 1:
+        found = link_group(held.view(np.uint64), max_bits).view(np.int64)
+        yield as_rows(found[:, 0], found[:, 1])
+
+
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (column ``fingerprint``) that connect
     all those at most ``max_bits`` (up to 3) apart; not every pair is written.
@@ -123,37 +163,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             rows, keys = candidate_keys(part.view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(part[rows])], names=["key", "fingerprint"])
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, np.empty(0, np.int64)  # the key that may go on in the next batch
-        aside = None  # the key whose rows pass through uncompared
-        for batch in batches:
-            keys, values = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            if len(held):
-                keys, values = np.concatenate([np.full(len(held), last), keys]), np.concatenate([held, values])
-            begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            size = np.diff(np.append(begin, len(keys)))
-            last, held = keys[-1], values[begin[-1]:]
-            if last == aside or len(held) > BLOCK:
-                aside = last
-                yield as_rows(held, held, np.full(len(held), last))
-                held = held[:0]
-            yield from compare(keys, values, begin[:-1], size[:-1], aside if aside != last else None)
-        if len(held) > 1:
-            found = link_group(held.view(np.uint64), max_bits).view(np.int64)
-            yield as_rows(found[:, 0], found[:, 1])
-
-    def compare(keys, values, begin, size, aside) -> Iterator[pa.RecordBatch]:
-        for b, n in zip(begin[size > 2], size[size > 2]):
-            group = values[b:b + n]
-            if keys[b] == aside or n > BLOCK:
-                yield as_rows(group, group, keys[b:b + n])
-            else:
-                found = link_group(group.view(np.uint64), max_bits).view(np.int64)
-                yield as_rows(found[:, 0], found[:, 1])
-        two = begin[size == 2]
-        a, b = values[two], values[two + 1]
-        close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
-        yield as_rows(a[close], b[close])
+    def compared(batches: Iterator[pa.RecordBatch], block=BLOCK) -> Iterator[pa.RecordBatch]:
+        return link_keys(batches, max_bits, block)
 
     spread = prints.select("fingerprint").mapInArrow(keyed, "key long, fingerprint long")
     sorted_rows = spread.repartition("key").sortWithinPartitions("key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -120,6 +121,18 @@ def test_groups_by_bits(spark, monkeypatch, block):
     assert len(set(zip(got, group.tolist()))) == len(set(got)) == len(set(group.tolist()))
 
 
+@pytest.mark.parametrize("batch", range(1, 12))
+def test_large_keys_are_set_aside_whole(batch):
+    """Wherever batches end, no row of a key with over three fingerprints is left out."""
+    keys = np.repeat([1, 2, 3, 4, 5, 6], [5, 1, 6, 2, 3, 9])
+    values = np.arange(len(keys)) << 20
+    rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values)], names=["key", "fingerprint"])
+    parts = [rows.slice(s, batch) for s in range(0, len(keys), batch)]
+    found = [r for part in simhash.link_keys(iter(parts), 0, 3) for r in part.to_pylist()]
+    large = np.isin(keys, [1, 3, 6])
+    assert sorted((r["key"], r["a"]) for r in found if r["key"]) == list(zip(keys[large].tolist(), values[large].tolist()))
+
+
 def test_near_duplicates_of_odd_rows(docs, texts, nothing):
     found = simhash.near_duplicates(docs, keep=("word",)).toPandas()
     assert len(found) == len(texts) and found.chosen.sum() == found.component.nunique()
