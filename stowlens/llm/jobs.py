@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
-from stowlens.llm import decontaminate, langid, licenses, linededup, maxent, packing, repetition, simhash, suffixdedup, tokencount
+from stowlens.llm import (bpe, decontaminate, langid, licenses, linededup, maxent, merkle, packing, ranking, repetition, simhash, suffixdedup,
+                          tokencount)
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +95,30 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that an earlier document has."""
     found = suffixdedup.drop_repeated_passages(C.read_documents(spark, root))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    found = ranking.rank(C.read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=20)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    found = bpe.round_trip(C.read_documents(spark, root), vocabulary_file("byte_bpe_50k.json").decode())
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each document under the dataset's root digest, and whether a copy whose
+    line breaks were lost in half of the documents still verifies against it."""
+    docs = C.read_documents(spark, root)
+    lost = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    text = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    digest = lambda text: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    found = merkle.manifest(docs, digest(F.col("text")), keep=(digest(text).alias("copy"),))
+    found = found.withColumn("folded_root", merkle.fold(F.col("copy"), F.col("proof")))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

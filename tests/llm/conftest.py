@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import random
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
 FIELDS = "doc_id long, text string, lang string, word string, row long, id string"
 
 
