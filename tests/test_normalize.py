@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import RAW_DDL, raw_row
+from offer_rows import RAW_DDL, raw_row
 from pyspark.sql import functions as F
 
 from stowlens.functions.text import round_half_even_exact

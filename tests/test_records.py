@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import RAW_DDL, raw_row
+from offer_rows import RAW_DDL, raw_row
 
 from stowlens.operators import extract as X
 from stowlens.operators.quality import split_offers

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import RAW_DDL, raw_row
+from offer_rows import RAW_DDL, raw_row
 
 from stowlens.sources.store import OFFERS, HistoryStore
 
