@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stowlens import schemas
@@ -32,6 +32,10 @@ class Dataset:
             self._cache[name] = T.read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replace(self, **tables: DataFrame) -> Dataset:
+        """The same dataset with other rows in some tables."""
+        return Dataset(self.spark, self.root, self._cache | tables)
+
     @property
     def history(self) -> DataFrame:
         return self.table("unit_offer_history")
@@ -93,6 +97,10 @@ class Dataset:
     def new_run_state(self) -> DataFrame:
         return R.new_run(self.ledger(), self.sitemaps)
 
+    def waiting_runs(self) -> list[Row]:
+        """The runs that have landed but were not processed, in order of request."""
+        return self.new_run_state().orderBy("requested_at", "run_id").collect()
+
     def new_run_id(self) -> str | None:
         row = self.new_run_state().select("run_id").orderBy("run_id").first()
         return row["run_id"] if row else None

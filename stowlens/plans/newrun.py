@@ -141,6 +141,12 @@ class NewRun:
         """The run's offers normalized with this run's facility rows."""
         return normalize_offers(self.raw_units, self.universe)
 
+    def keep_pages(self) -> None:
+        """Checkpoint the sitemap URLs and the chosen pages, which several steps read."""
+        if self.materialize:
+            self.__dict__["urls"] = materialize(self.urls)
+            self.__dict__["chosen"] = materialize(self.chosen)
+
     def keep_offers(self) -> None:
         """Checkpoint the raw offers, facility universe and normalized offers, for jobs
         that read them several times."""

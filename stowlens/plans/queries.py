@@ -423,12 +423,18 @@ def deactivate_missing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_facility_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The next facility dimension version: discover, enrich, upsert, deactivate missing."""
+    """The next facility dimension version: discover, enrich, upsert, deactivate missing.
+
+    It is written beside the version that was read, and returned as stored."""
     from stowlens.operators import facilities as FAC
+    from stowlens.plans.runstore import FACILITY_VERSIONS
 
     nr = _new_run(spark, root)
     merged = FAC.upsert_facilities(nr.ds.registry, nr.universe)
-    return FAC.deactivate_missing(merged, nr.discovered, nr.discovery_ok)
+    version = FAC.deactivate_missing(merged, nr.discovered, nr.discovery_ok).withColumn("run_id", F.lit(nr.run_id))
+    store = _run_store(spark, "facility-dimension")
+    folder = store.new_attempt(nr.run_id, nr.state.select(F.to_date("requested_at")).first()[0])
+    return store.write(folder, FACILITY_VERSIONS, version).drop("run_id")
 
 
 def overlap_markets(spark: SparkSession, root: str, max_markets: int | None = None) -> DataFrame:
@@ -484,6 +490,13 @@ def _store(spark: SparkSession, label: str):
     return HistoryStore(spark, new_work_path(spark, label))
 
 
+def _run_store(spark: SparkSession, label: str):
+    from stowlens.session import new_work_path
+    from stowlens.plans.runstore import RunStore
+
+    return RunStore(spark, new_work_path(spark, label))
+
+
 def weekly_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Process the new full run end to end and return its closing ledger record.
 
@@ -491,7 +504,25 @@ def weekly_full_run(spark: SparkSession, root: str) -> DataFrame:
     """
     from stowlens.plans.weekly import process_run
 
-    return process_run(Dataset(spark, root), _store(spark, "weekly-full-run"))
+    return process_run(Dataset(spark, root), _run_store(spark, "weekly-full-run"))
+
+
+def consecutive_weekly_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Process the new run and the two that landed after it, each on what the one before it
+    stored, and sum up what each found.
+
+    Outputs go to a fresh store under the session's checkpoint folder.
+    """
+    from stowlens.plans.weekly import process_waiting_runs, run_outcomes
+    from stowlens.sources.tables import read_table
+
+    ds, later = Dataset(spark, root), lambda name: read_table(spark, root, name)
+    landed = ds.replace(crawl_run_log=ds.run_records.unionByName(later("later_run_log")),
+                        sitemap_docs=ds.sitemaps.unionByName(later("later_sitemap_docs")),
+                        landed_pages=ds.pages.unionByName(later("later_landed_pages")))
+    store = _run_store(spark, "consecutive-weekly-runs")
+    process_waiting_runs(landed, store)
+    return run_outcomes(store)
 
 
 def sampled_dry_run(spark: SparkSession, root: str, n: int = 5, max_markets: int = 2) -> DataFrame:
@@ -508,7 +539,7 @@ def sampled_dry_run(spark: SparkSession, root: str, n: int = 5, max_markets: int
     landed = ds.new_run_id()
     run_id = hashlib.sha1(f"sampled:{landed}".encode()).hexdigest()[:12]
     requested = ds.new_run_state().select("requested_at").first()["requested_at"]
-    return process_run(ds, _store(spark, "sampled-dry-run"), run_id=run_id, mode=R.SAMPLED, sample_size=n,
+    return process_run(ds, _run_store(spark, "sampled-dry-run"), run_id=run_id, mode=R.SAMPLED, sample_size=n,
                        max_markets=max_markets, dry_run=True, requested_at=requested)
 
 
@@ -519,14 +550,13 @@ def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     from stowlens.sources.store import OFFERS
 
     ds = Dataset(spark, root)
-    store = _store(spark, "rerun-after-stop")
+    store = _run_store(spark, "rerun-after-stop")
     try:
-        process_run(ds, store, stop_after="offers")
+        process_run(ds, store, stop_after=OFFERS)
     except RunStopped:
         pass
     process_run(Dataset(spark, root), store)
-    run_id = ds.new_run_id()
-    return store.read(OFFERS).where(F.col("run_id") == F.lit(run_id))
+    return store.read(OFFERS)
 
 
 def append_history(spark: SparkSession, root: str) -> DataFrame:
@@ -563,27 +593,16 @@ def backfill_weekly_deltas(spark: SparkSession, root: str) -> DataFrame:
     return store.read(DELTAS)
 
 
-def _write_report(store, date: str, run_name: str, offers: DataFrame, changed: DataFrame,
-                  coverage_df: DataFrame) -> None:
-    tables = {
-        "company_summary": S.company_summary(offers),
-        "size_bucket_summary": S.size_bucket_summary(offers),
-        "company_size_summary": S.company_size_summary(offers),
-        "state_summary": S.state_summary(offers, 15),
-        "msa_summary": S.msa_summary(offers, 15),
-        "company_changes": S.company_changes(changed),
-        "market_changes": S.market_changes(changed, 15),
-        "top_movers": S.top_movers(changed, 10),
-        "peer_comparison": S.peer_comparison(offers),
-        "coverage": coverage_df,
-    }
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(store.report_path(date, run_name, name))
+def _write_report(spark: SparkSession, label: str, name: str, normalized: DataFrame, changed: DataFrame) -> str:
+    """Write the report tables under the run's latest scrape date; returns their folder."""
+    from stowlens.plans.report import offer_coverage, report_tables
+    from stowlens.plans.runstore import write_together
 
-
-def _run_coverage(normalized: DataFrame) -> DataFrame:
-    return normalized.groupBy("company").agg(
-        F.count_distinct("facility_id").alias("facilities"), F.count(F.lit(1)).alias("offer_rows"))
+    date = normalized.agg(F.max("scrape_date")).first()[0]
+    folder = _store(spark, label).report_path(str(date), name, "tables")
+    tables = report_tables(normalized, changed) | {"coverage": offer_coverage(normalized)}
+    write_together({f"{folder}/{table}": df for table, df in tables.items()})
+    return folder
 
 
 def report_latest_run(spark: SparkSession, root: str) -> DataFrame:
@@ -591,16 +610,10 @@ def report_latest_run(spark: SparkSession, root: str) -> DataFrame:
     writes its tables under the report date and run id and returns the headline rows."""
     ds = Dataset(spark, root)
     current, previous = _report_pair(ds, None, None)
-    normalized = ds.normalized_run(current)
-    offers = S.priced(normalized)
-    deltas = (D.weekly_deltas(materialize(normalized), materialize(ds.normalized_run(previous)), current, previous)
-              if current and previous else D.empty_deltas(spark))
-    changed = D.changed_units(deltas)
-    if current is not None:
-        report_date = ds.run_offers(current).agg(F.max("scrape_date")).first()[0]
-        _write_report(_store(spark, "report-latest"), str(report_date), current, offers, changed,
-                      _run_coverage(normalized))
-    return S.takeaways(S.company_summary(offers), changed, S.top_peer_premiums(S.peer_comparison(offers), 20))
+    normalized = materialize(ds.normalized_run(current))
+    deltas = D.weekly_deltas(normalized, materialize(ds.normalized_run(previous)), current, previous)
+    folder = _write_report(spark, "report-latest", current or "no-run", normalized, materialize(D.changed_units(deltas)))
+    return spark.read.parquet(f"{folder}/takeaways")
 
 
 def report_between_runs(spark: SparkSession, root: str, current: str | None = None,
@@ -612,10 +625,8 @@ def report_between_runs(spark: SparkSession, root: str, current: str | None = No
     if current is None or previous is None:
         return D.empty_deltas(spark)
     normalized = materialize(ds.normalized_run(current))
-    deltas = D.weekly_deltas(normalized, materialize(ds.normalized_run(previous)), current, previous)
-    report_date = ds.run_offers(current).agg(F.max("scrape_date")).first()[0]
-    _write_report(_store(spark, "report-between"), str(report_date), f"{current}_vs_{previous}",
-                  S.priced(normalized), D.changed_units(deltas), _run_coverage(normalized))
+    deltas = materialize(D.weekly_deltas(normalized, materialize(ds.normalized_run(previous)), current, previous))
+    _write_report(spark, "report-between", f"{current}_vs_{previous}", normalized, D.changed_units(deltas))
     return deltas
 
 

@@ -103,6 +103,17 @@ COVERAGE = _schema(
     "total_unit_rows_scraped BIGINT, scrape_failures BIGINT"
 )
 
+FACILITY_VERSIONS = StructType([StructField("run_id", StringType()), *FACILITIES])
+
+PUBLISHED_RUNS = _schema("run_id STRING, requested_at TIMESTAMP, version BIGINT, folder STRING")
+
+# What was fetched for runs that wait behind the new run.
+WAITING_TABLES = {
+    "later_run_log": CRAWL_RUNS,
+    "later_sitemap_docs": SITEMAP_DOCS,
+    "later_landed_pages": LANDED_PAGES,
+}
+
 # Stored table name -> declared schema.
 TABLES = {
     "crawl_run_log": CRAWL_RUNS,

@@ -3,8 +3,7 @@
 Fact tables are partitioned by run (offers also by scrape date) and written with
 dynamic partition overwrite, so writing a run again replaces exactly that run's
 partitions: a retried or restarted run adds no rows and touches no other run.
-Facility dimension versions go to their own folder per run and never overwrite
-the version being read. Readers always apply the declared schema, so partition
+Readers always apply the declared schema, so partition
 values such as run ids keep their text type.
 """
 
@@ -21,7 +20,6 @@ OFFERS = "unit_offer_history"
 NORMALIZED = "normalized_unit_snapshots"
 DELTAS = "weekly_deltas"
 RUN_LOG = "crawl_run_log"
-FACILITY_VERSIONS = "facility_versions"
 QUARANTINE = "offer_quarantine"
 
 PARTITIONS = {
@@ -81,29 +79,5 @@ class HistoryStore:
     def read(self, table: str) -> DataFrame:
         return read_partitioned(self.spark, self.path(table), SCHEMAS[table])
 
-    def write_facility_version(self, df: DataFrame, version: str) -> str:
-        """Write a new facility dimension version; returns its folder."""
-        path = f"{self.path(FACILITY_VERSIONS)}/version={version}"
-        df.select(*schemas.FACILITY_COLUMNS).write.mode("overwrite").parquet(path)
-        return path
-
-    def read_facility_version(self, version: str) -> DataFrame:
-        path = f"{self.path(FACILITY_VERSIONS)}/version={version}"
-        return self.spark.read.schema(schemas.FACILITIES).parquet(path)
-
     def report_path(self, date: str, run_id: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/reports/{date}/{run_id}/{name}"
-
-
-def seed_offer_history(store: HistoryStore, history: DataFrame) -> None:
-    """Copy an offer history into the store's partitioned layout."""
-    store.append(OFFERS, history)
-
-
-def count_rows(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> int:
-    reader = spark.read
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.format(fmt).load(path).count()

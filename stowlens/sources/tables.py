@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stowlens import schemas
 
 
+STORED = schemas.TABLES | schemas.WAITING_TABLES | {"facility_versions": schemas.FACILITY_VERSIONS}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table of a dataset folder with its declared schema."""
-    schema = schemas.TABLES[name]
+    schema = STORED[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
