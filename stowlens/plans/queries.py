@@ -686,7 +686,6 @@ def stream_page_extraction(spark: SparkSession, root: str) -> DataFrame:
     sink = PageStreamSink(spark, f"{work}/sink", nr.discovered, X.run_dates(nr.ds.ledger()))
     query = start_extracting(spark, _table_glob(root, "landed_pages"), sink, f"{work}/checkpoint")
     query.awaitTermination()
-    sink.settle_unseen()
     return sink.offers()
 
 

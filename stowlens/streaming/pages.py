@@ -1,13 +1,13 @@
 """Continuous offer extraction from landed pages with Structured Streaming.
 
-Pages arrive as a file stream. Each micro-batch is parsed once and its page facts
-are stored, partitioned by URL bucket and batch id; then, for just the URL buckets
-the batch touched, the page choice, offers and failures are recomputed from all
-facts stored for those buckets and written over those buckets' partitions. A
-rendered page arriving after its static page therefore replaces that facility's
-earlier offers when the page choice prefers it, and a batch replayed after a
-restart rewrites the same partitions, so nothing is lost or doubled. All state
-lives in the sink tables on shared storage.
+Each micro-batch is parsed once and its page facts are stored. Then the page choice, offers
+and failures of the URLs in the batch, and of no others, are computed from all their stored
+facts, and written as those URLs' newest result. Readers take each URL's newest result only:
+one that has become empty leaves nothing behind, and a rendered page that arrives after its
+static page replaces that facility's offers when the page choice prefers it. Everything is
+stored by batch, so a batch replayed after a restart rewrites its own folders. All state
+lives in the sink tables on shared storage; facts are stored by URL bucket, so a batch
+reads only the buckets that its URLs are in.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from stowlens import schemas
 from stowlens.operators import extract as X
+from stowlens.session import materialize
 from stowlens.sources.pages import PAGE_FACTS, page_facts
 
+URL = ["company", "source_url"]
 BUCKETS = 64
+RESULT_SCHEMA = "company string, source_url string, batch_id bigint"
 PAGE_LOG_SCHEMA = "run_id string, company string, source_url string, rendered boolean, fetched_at timestamp, " \
                   "error string, has_html boolean, url_bucket int, batch_id bigint"
 
@@ -29,7 +32,8 @@ def url_bucket(company="company", url="source_url"):
 
 
 class PageStreamSink:
-    """Folders of the page stream: stored facts, the page log, offers and failures."""
+    """Folders of the page stream: page log, facts, offers, failures, and which batch gave each
+    URL its newest result."""
 
     def __init__(self, spark: SparkSession, root: str, discovered: DataFrame, dates: DataFrame):
         self.spark = spark
@@ -48,35 +52,34 @@ class PageStreamSink:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def _write(self, df: DataFrame, name: str, partitions: list[str]) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions).parquet(self.path(name)))
+    def _write(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
+        """Write a batch's part of a table; it replaces that of an earlier attempt, also if it
+        is empty."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(
+            f"{self.path(name)}/batch_id={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch's pages, then recompute the buckets it touched."""
-        pages = batch.withColumn("url_bucket", url_bucket()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        log = pages.select("run_id", "company", "source_url", "rendered", "fetched_at", "error",
-                           F.col("html").isNotNull().alias("has_html"), "url_bucket", "batch_id")
-        self._write(log, "page_log", ["url_bucket", "batch_id"])
-        facts = page_facts(pages.drop("url_bucket", "batch_id")).withColumn("url_bucket", url_bucket()) \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._write(facts, "page_facts", ["url_bucket", "batch_id"])
-
-        touched = [r["url_bucket"] for r in log.select("url_bucket").distinct().collect()]
-        if not touched:
-            return
-        stored_facts = self._read("page_facts", self._facts_schema()).where(F.col("url_bucket").isin(touched))
-        stored_facts = stored_facts.dropDuplicates(X.PAGE_KEYS)
-        stored_log = self._read("page_log", PAGE_LOG_SCHEMA).where(F.col("url_bucket").isin(touched))
-        discovered = self.discovered.where(F.col("url_bucket").isin(touched))
-
-        embedded = X.embedded_units(stored_facts, self.dates)
-        cards = X.card_units(stored_facts, self.dates)
-        chosen = X.choose_page_variant(stored_facts, embedded)
-        offers = X.extract_raw_units(discovered, chosen, embedded, cards).withColumn("url_bucket", url_bucket())
-        failures = X.quarantine_failures(discovered, chosen, stored_log).withColumn("url_bucket", url_bucket())
-        self._write(offers, "offers", ["url_bucket"])
-        self._write(failures, "failures", ["url_bucket"])
+        """Store one batch's pages, then the new results of their URLs."""
+        log = batch.select("run_id", "company", "source_url", "rendered", "fetched_at", "error",
+                           F.col("html").isNotNull().alias("has_html"), url_bucket().alias("url_bucket"))
+        self._write(log, "page_log", batch_id, "url_bucket")
+        self._write(page_facts(batch).withColumn("url_bucket", url_bucket()), "page_facts", batch_id, "url_bucket")
+
+        stored_log = self._read("page_log", PAGE_LOG_SCHEMA).where(F.col("batch_id") <= batch_id)
+        urls = stored_log.where(F.col("batch_id") == batch_id).select(*URL).distinct()
+        buckets = [r["url_bucket"] for r in urls.select(url_bucket().alias("url_bucket")).distinct().collect()]
+
+        def of_batch(df: DataFrame) -> DataFrame:
+            return df.where(F.col("url_bucket").isin(buckets)).join(urls, URL, "left_semi")
+
+        facts = materialize(of_batch(self._read("page_facts", self._facts_schema()).where(F.col("batch_id") <= batch_id))
+                            .dropDuplicates(X.PAGE_KEYS))
+        discovered = of_batch(self.discovered)
+        embedded = X.embedded_units(facts, self.dates)
+        chosen = materialize(X.choose_page_variant(facts, embedded))
+        self._write(X.extract_raw_units(discovered, chosen, embedded, X.card_units(facts, self.dates)), "offers", batch_id)
+        self._write(X.quarantine_failures(discovered, chosen, of_batch(stored_log)), "failures", batch_id)
+        self._write(urls, "results", batch_id)  # last: readers follow this table
 
     def _facts_schema(self):
         from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -84,21 +87,21 @@ class PageStreamSink:
         return StructType(PAGE_FACTS.fields + [StructField("url_bucket", IntegerType()),
                                                StructField("batch_id", LongType())])
 
+    def _newest(self, name: str, schema: str) -> DataFrame:
+        """The rows of a result table that belong to the newest result of their URL."""
+        newest = self._read("results", RESULT_SCHEMA).groupBy(*URL).agg(F.max("batch_id").alias("batch_id"))
+        return self._read(name, f"{schema}, batch_id bigint").join(newest, [*URL, "batch_id"], "left_semi")
+
     def offers(self) -> DataFrame:
-        return self._read("offers", schemas.RAW_UNITS).select(*schemas.RAW_COLUMNS)
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RAW_UNITS)
+        return self._newest("offers", fields).select(*schemas.RAW_COLUMNS)
 
     def failures(self) -> DataFrame:
+        """Failed facilities, with those whose page has not arrived."""
         cols = ["company", "facility_id", "source_url", "error", "discovery_order"]
-        return self._read("failures", "company string, facility_id string, source_url string, error string, "
-                                      "discovery_order bigint").select(*cols)
-
-    def settle_unseen(self) -> None:
-        """Record failures of discovered facilities in buckets no page ever reached."""
-        seen = self._read("page_log", PAGE_LOG_SCHEMA).select("url_bucket").distinct()
-        unseen = self.discovered.join(seen, "url_bucket", "left_anti")
-        failures = unseen.select("company", "facility_id", "source_url", F.lit("page not landed").alias("error"),
-                                 "discovery_order", "url_bucket")
-        self._write(failures, "failures", ["url_bucket"])
+        failed = self._newest("failures", "company string, facility_id string, source_url string, error string, discovery_order bigint")
+        unseen = self.discovered.join(self._read("results", RESULT_SCHEMA), URL, "left_anti").withColumn("error", F.lit("page not landed"))
+        return failed.select(*cols).unionByName(unseen.select(*cols))
 
 
 def start_extracting(spark: SparkSession, source_path: str, sink: PageStreamSink, checkpoint: str,
