@@ -36,8 +36,21 @@ FEATURE_FIELDS = [
 CHANGE_FLAGS = ["newly_available", "no_longer_available", "promo_changed", "admin_fee_changed", "feature_changed"]
 
 
+#: How many offers a row of a counted snapshot stands for.
+OFFERS = "offers"
+
+
+def count_offers(normalized: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """A snapshot with one row for all offers that a diff can't tell apart but by their date,
+    and their number in ``offers``. A diff of two such snapshots has one row, with ``pairs``,
+    for every set of equal rows that the full diff has."""
+    keys = [*(by or []), *[c for c in DIFF_INPUT_COLUMNS if c != "scrape_date" and c not in (by or [])]]
+    return normalized.groupBy(*keys).agg(F.max("scrape_date").alias("scrape_date"), F.count("*").alias(OFFERS))
+
+
 def _side(df: DataFrame, prefix: str, group_cols: list[str]) -> DataFrame:
     cols = [F.col(c).alias(f"{prefix}{c}") for c in DIFF_INPUT_COLUMNS]
+    cols.append((F.col(OFFERS) if OFFERS in df.columns else F.lit(1)).cast("long").alias(f"{prefix}{OFFERS}"))
     return df.select(*[F.col(g) for g in group_cols], *cols)
 
 
@@ -95,11 +108,13 @@ def _delta_columns(matched: Column, current_present: Column, previous_present: C
         F.col("p_promo_text").alias("previous_promo_text"),
         F.col("c_admin_fee").alias("current_admin_fee"),
         F.col("p_admin_fee").alias("previous_admin_fee"),
+        (F.coalesce(f"c_{OFFERS}", F.lit(1)) * F.coalesce(f"p_{OFFERS}", F.lit(1))).alias("pairs"),
     ]
 
 
 def _null_side(prefix: str, template: DataFrame) -> list[Column]:
-    return [F.lit(None).cast(template.schema[c].dataType).alias(f"{prefix}{c}") for c in DIFF_INPUT_COLUMNS]
+    return [F.lit(None).cast(template.schema[c].dataType).alias(f"{prefix}{c}") for c in DIFF_INPUT_COLUMNS] + [
+        F.lit(None).cast("long").alias(f"{prefix}{OFFERS}")]
 
 
 def diff_grouped(current: DataFrame, previous: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -157,7 +172,8 @@ def diff_run_pairs(normalized: DataFrame, pairs: DataFrame) -> DataFrame:
     """Diff many runs at once: ``pairs`` has (run_id, previous_run_id).
 
     The normalized rows of each current run and of its baseline are tagged with the
-    pair and diffed within the pair, all in one distributed join.
+    pair and diffed within the pair, all in one distributed join. Snapshots from
+    ``count_offers`` give one more column, ``pairs``: how many delta rows a row stands for.
     """
     pairs = pairs.where(F.col("previous_run_id").isNotNull())
     cur = normalized.join(pairs.select(F.col("run_id").alias("_c"), F.col("previous_run_id").alias("_p")),
@@ -168,6 +184,7 @@ def diff_run_pairs(normalized: DataFrame, pairs: DataFrame) -> DataFrame:
     return out.select(
         F.col("_c").alias("run_id"), F.col("_p").alias("previous_run_id"),
         *[c for c in schemas.DELTA_COLUMNS if c not in ("run_id", "previous_run_id")],
+        *(["pairs"] if OFFERS in normalized.columns else []),
     )
 
 

@@ -65,32 +65,31 @@ def baselines(ledger: DataFrame, current: DataFrame, run_dates: DataFrame) -> Da
     with history rows, none dated on the current run's UTC request date. The
     baseline is the candidate with the greatest completed_at. Returns
     ``run_id, previous_run_id`` with one row per current run (NULL when none).
+
+    Candidates are numbered by completion. One window finds how many were complete when a
+    run was requested; of those only the last are looked at, one more than there are runs
+    with rows on the run's date, so the work grows with the number of runs.
     """
-    cur = current.select(
-        F.col("run_id").alias("run_id"),
-        F.col("crawl_mode").alias("_mode"),
-        F.col("requested_at").alias("_requested_at"),
-        utc_date("requested_at").alias("_run_date"),
-    )
-    runs_with_rows = run_dates.select(F.col("run_id").alias("previous_run_id")).distinct()
-    candidates = ledger.where(F.col("status") == COMPLETED).select(
-        F.col("run_id").alias("previous_run_id"),
-        F.col("crawl_mode").alias("_mode"),
-        F.col("completed_at").alias("_prev_completed_at"),
-    ).join(runs_with_rows, "previous_run_id", "left_semi")
-    pairs = cur.join(candidates, "_mode").where(
-        (F.col("previous_run_id") != F.col("run_id"))
-        & (F.col("_prev_completed_at") < F.col("_requested_at"))
-    )
-    same_day = run_dates.select(
-        F.col("run_id").alias("previous_run_id"), F.col("scrape_date").alias("_run_date")
-    )
-    pairs = pairs.join(same_day, ["previous_run_id", "_run_date"], "left_anti")
-    w = Window.partitionBy("run_id").orderBy(
-        F.col("_prev_completed_at").desc(), F.col("previous_run_id").desc()
-    )
-    best = pairs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("run_id", "previous_run_id")
-    return cur.select("run_id").join(best, "run_id", "left")
+    dates = run_dates.select("run_id", "scrape_date").distinct()
+    order = Window.partitionBy("crawl_mode").orderBy("completed_at", "run_id")
+    candidates = ledger.where((F.col("status") == COMPLETED) & F.col("completed_at").isNotNull()).join(
+        dates, "run_id", "left_semi").select("crawl_mode", "completed_at", F.col("run_id").alias("previous_run_id"),
+                                             F.row_number().over(order).alias("place"))
+    requests = current.select("run_id", "crawl_mode", "requested_at", utc_date("requested_at").alias("scrape_date"))
+    none = F.lit(None)
+    events = requests.select("crawl_mode", F.col("requested_at").alias("at"), F.lit(0).alias("place"), "run_id", "scrape_date").unionByName(
+        candidates.select("crawl_mode", F.col("completed_at").alias("at"), "place", none.cast("string").alias("run_id"), none.cast("date").alias("scrape_date")))
+    # At equal times the request sorts first: a baseline was complete before it.
+    so_far = Window.partitionBy("crawl_mode").orderBy("at", "place").rowsBetween(Window.unboundedPreceding, 0)
+    busy = dates.groupBy("scrape_date").agg(F.count("*").alias("busy"))
+    asked = events.withColumn("complete", F.max("place").over(so_far)).where(F.col("run_id").isNotNull() & (F.col("complete") > 0)).join(
+        busy, "scrape_date", "left")
+    first = F.greatest(F.lit(1), F.col("complete") - F.coalesce("busy", F.lit(0)) - 1)  # one more, for the run itself
+    looked_at = asked.withColumn("place", F.explode(F.sequence(first.cast("int"), "complete"))).join(candidates, ["crawl_mode", "place"]).where(
+        F.col("previous_run_id") != F.col("run_id"))
+    best = looked_at.join(dates.withColumnRenamed("run_id", "previous_run_id"), ["previous_run_id", "scrape_date"], "left_anti").groupBy("run_id").agg(
+        F.max_by("previous_run_id", "place").alias("previous_run_id"))
+    return current.select("run_id").join(best, "run_id", "left")
 
 
 def runs_with_history(ledger: DataFrame, run_dates: DataFrame, mode: str | None = None) -> DataFrame:

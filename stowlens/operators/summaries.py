@@ -236,41 +236,39 @@ def top_peer_premiums(peers: DataFrame, k: int = 20, by: list[str] | None = None
     return _ranked_top_k(peers, order, k, by or [])
 
 
+def _moves(changed: DataFrame) -> dict[str, Column]:
+    """Count and exact median moves of delta rows, which may stand for several (``pairs``)."""
+    pairs = F.col("pairs") if "pairs" in changed.columns else F.lit(1)
+    return {
+        "units_changed": F.sum(pairs),
+        "median_absolute_change": F.percentile("absolute_price_change", F.lit(0.5), pairs),
+        "median_percent_change": F.percentile("percent_price_change", F.lit(0.5), pairs),
+    }
+
+
 def company_changes(changed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per company: counts of each kind of change and the median moves."""
     by = by or []
     move = F.coalesce(F.col("absolute_price_change"), F.lit(0.0))
-    return (
-        changed.where(F.col("company").isNotNull())
-        .groupBy(*by, "company")
-        .agg(
-            F.count(F.lit(1)).alias("units_changed"),
-            F.count_if(move > 0).alias("price_increases"),
-            F.count_if(move < 0).alias("price_decreases"),
-            F.count_if(F.col("newly_available")).alias("newly_available"),
-            F.count_if(F.col("no_longer_available")).alias("no_longer_available"),
-            F.count_if(F.col("promo_changed")).alias("promo_changes"),
-            F.count_if(F.col("admin_fee_changed")).alias("admin_fee_changes"),
-            F.count_if(F.col("feature_changed")).alias("feature_changes"),
-            _median("absolute_price_change").alias("median_absolute_change"),
-            _median("percent_price_change").alias("median_percent_change"),
-        )
-    )
+    pairs = F.col("pairs") if "pairs" in changed.columns else F.lit(1)
+    kinds = {
+        "price_increases": move > 0, "price_decreases": move < 0, "newly_available": F.col("newly_available"),
+        "no_longer_available": F.col("no_longer_available"), "promo_changes": F.col("promo_changed"),
+        "admin_fee_changes": F.col("admin_fee_changed"), "feature_changes": F.col("feature_changed"),
+    }
+    moves = _moves(changed)
+    return changed.where(F.col("company").isNotNull()).groupBy(*by, "company").agg(
+        moves.pop("units_changed").alias("units_changed"),
+        *[F.sum(F.when(is_kind, pairs).otherwise(0)).alias(kind) for kind, is_kind in kinds.items()],
+        *[value.alias(name) for name, value in moves.items()])
 
 
 def market_changes(changed: DataFrame, k: int | None = 15, by: list[str] | None = None) -> DataFrame:
     """Per market (removed offers have none): units changed and median moves; the
     first k by median move (NULLs last), then units, then market."""
     by = by or []
-    agg = (
-        changed.where(F.col("market_key").isNotNull())
-        .groupBy(*by, "market_key")
-        .agg(
-            F.count(F.lit(1)).alias("units_changed"),
-            _median("absolute_price_change").alias("median_absolute_change"),
-            _median("percent_price_change").alias("median_percent_change"),
-        )
-    )
+    agg = changed.where(F.col("market_key").isNotNull()).groupBy(*by, "market_key").agg(
+        *[value.alias(name) for name, value in _moves(changed).items()])
     order = [F.col("median_absolute_change").desc_nulls_last(), F.col("units_changed").desc(),
              F.col("market_key").asc()]
     if k is None:

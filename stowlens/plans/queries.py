@@ -267,8 +267,10 @@ def peer_premium_by_run(spark: SparkSession, root: str) -> DataFrame:
     return S.peer_comparison(_all_runs_offers(Dataset(spark, root), R.FULL), by=["run_id"])
 
 
-def delta_history(ds: Dataset) -> DataFrame:
-    """Deltas of every completed run with history rows against its own baseline."""
+def delta_history(ds: Dataset, counted: bool = False) -> DataFrame:
+    """Deltas of every completed run with history rows against its own baseline. With
+    ``counted``, equal rows are one, with their number in ``pairs``: enough for counts and
+    medians, without a row for every pair of offers that share a unit key."""
     ledger = ds.ledger()
     run_dates = ds.run_dates()
     current = R.runs_with_history(ledger, run_dates)
@@ -276,18 +278,18 @@ def delta_history(ds: Dataset) -> DataFrame:
     pairs = materialize(R.baselines(ledger, current, run_dates).where(F.col("previous_run_id").isNotNull()))
     needed = pairs.select("run_id").union(pairs.select(F.col("previous_run_id").alias("run_id"))).distinct()
     raw = ds.history.join(needed, "run_id", "left_semi").distinct()
-    normalized = materialize(N.normalize_offers(raw, ds.facilities()))
-    return D.diff_run_pairs(normalized, pairs)
+    normalized = N.normalize_offers(raw, ds.facilities())
+    return D.diff_run_pairs(materialize(D.count_offers(normalized) if counted else normalized), pairs)
 
 
 def company_changes_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run and company, the counts and medians of the rebuilt delta history."""
-    return S.company_changes(D.changed_units(delta_history(Dataset(spark, root))), by=["run_id"])
+    return S.company_changes(D.changed_units(delta_history(Dataset(spark, root), counted=True)), by=["run_id"])
 
 
 def market_changes_by_run(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Per run, markets ranked by median price move in the rebuilt delta history."""
-    out = S.market_changes(D.changed_units(delta_history(Dataset(spark, root))), k, by=["run_id"])
+    out = S.market_changes(D.changed_units(delta_history(Dataset(spark, root), counted=True)), k, by=["run_id"])
     return out.select("run_id", "rank", "market_key", "units_changed", "median_absolute_change",
                       "median_percent_change")
 
