@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowlens.llm.batches import chunks
@@ -30,6 +30,8 @@ MIN_CHARS = 40
 
 #: Names of lines to compare (8 bytes each) up to which they are broadcast.
 BROADCAST_LINES = 1_000_000
+#: Lines of one key that are compared in one task.
+BLOCK = 4096
 
 
 def segments(length: int, k: int) -> list[tuple[int, int]]:
@@ -121,47 +123,76 @@ def short_name(line: str) -> int:
     return int.from_bytes(digest(line)[:8], "little", signed=True)
 
 
-def entries(source: DataFrame, max_edits: int, min_chars: int, probing: bool) -> DataFrame:
-    """``key``, ``name`` and ``parity`` of each line's pieces; a line comes once from each chunk."""
+def pieces(source: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``key``, ``name``, ``parity`` and ``role`` of each distinct line's pieces: 1 if the key
+    is one of its segments, 2 if it looks for a segment of another line, 3 for both. Only keys
+    that two lines share are kept."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches):
             lines = list({line for text in texts for _, line in lines_of(text, min_chars)})
-            found = [keys(line, max_edits, probing) for line in lines]
-            count = np.fromiter(map(len, found), np.int64, len(found))
+            found = [(keys(line, max_edits, False), keys(line, max_edits, True)) for line in lines]
+            count = np.fromiter((len(own) + len(others) for own, others in found), np.int64, len(found))
+            role = np.repeat(np.tile(np.array([1, 2], np.int8), len(found)), [len(part) for both in found for part in both])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.fromiter(chain.from_iterable(found), np.uint64, count.sum()).view(np.int64)),
+                [pa.array(np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.uint64, count.sum()).view(np.int64)),
                  pa.array(np.repeat(np.fromiter(map(short_name, lines), np.int64, len(lines)), count)),
-                 pa.array(np.repeat(parities(lines), count))], names=["key", "name", "parity"])
+                 pa.array(np.repeat(parities(lines), count)), pa.array(role)], names=["key", "name", "parity", "role"])
 
-    return source.mapInArrow(index, "key long, name long, parity int").repartition("key").distinct()
+    each = source.mapInArrow(index, "key long, name long, parity int, role byte").repartition("key").groupBy("key", "name", "parity").agg(
+        F.bit_or("role").alias("role"))
+    group = Window.partitionBy("key")
+    shared = (F.col("least") != F.col("most")) & (F.col("roles") == 3)
+    return each.withColumns({"least": F.min("name").over(group), "most": F.max("name").over(group), "roles": F.bit_or("role").over(group)}).where(
+        shared).drop("least", "most", "roles")
 
 
-def similar_lines(source: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Links ``a``, ``b`` (digests) between different lines at most ``max_edits`` apart."""
-    indexed, probing = (entries(source, max_edits, min_chars, p).alias(n) for p, n in ((False, "i"), (True, "p")))
-    changed = F.bit_count(F.col("i.parity").bitwiseXOR(F.col("p.parity")))
-    alike = (F.col("i.key") == F.col("p.key")) & (F.col("i.name") != F.col("p.name")) & (changed <= 2 * max_edits)
-    pairs = materialize(indexed.join(probing, alike).select(
-        F.least("i.name", "p.name").alias("a"), F.greatest("i.name", "p.name").alias("b")).distinct())
+def earlier_matches(source: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """For lines at most ``max_edits`` from another that appears earlier: ``line`` and the
+    ``first`` place of such a line, among them the earliest.
+
+    ``first`` has the first place of every line. The lines of a key are compared in order of
+    appearance, each with the earlier ones until one is close enough, so a large group of
+    similar lines takes one comparison for each. Very large groups are compared in blocks.
+    """
+    found = materialize(pieces(source, max_edits, min_chars))
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches):
-            found = list({line for text in texts for _, line in lines_of(text, min_chars)})
-            yield pa.RecordBatch.from_arrays([pa.array(list(map(short_name, found)), pa.int64()), pa.array(found, pa.string())], names=["name", "text"])
+            lines = list({line for text in texts for _, line in lines_of(text, min_chars)})
+            yield pa.RecordBatch.from_arrays([pa.array(list(map(short_name, lines)), pa.int64()), pa.array(list(map(digest, lines)), pa.binary()),
+                                              pa.array(lines, pa.string())], names=["name", "line", "text"])
 
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct())
+    wanted = materialize(found.select("name").distinct())
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    texts = materialize(source.mapInArrow(texts_of, "name long, text string").join(wanted, "name", "left_semi").distinct())
-    both = pairs.join(texts.select(F.col("name").alias("a"), F.col("text").alias("a_text")), "a").join(
-        texts.select(F.col("name").alias("b"), F.col("text").alias("b_text")), "b")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = source.mapInArrow(texts_of, "name long, line binary, text string").join(wanted, "name", "left_semi").distinct().join(first, "line")
+    blocks = found.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.col("name"), F.col("blocks"))
+    dealt = found.join(blocks, "key").withColumn("block", F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))))
+    group = ["key", "block"]
+    ordered = dealt.join(materialize(texts), "name").select(*group, "role", "parity", "text", "line", "first").repartition(*group).sortWithinPartitions(*group, "first")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, earlier = None, []
         for batch in batches:
-            close = [(digest(x), digest(y)) for x, y in zip(*(c.to_pylist() for c in batch.columns)) if within(x, y, max_edits)]
-            yield pa.RecordBatch.from_arrays([pa.array([c[i] for c in close], pa.binary()) for i in (0, 1)], names=["a", "b"])
-
-    return both.select("a_text", "b_text").mapInArrow(verify, "a binary, b binary")
+            rows, hits, places = list(zip(*(c.to_pylist() for c in batch.columns[:5]))), [], []
+            for i, (key, block, role, parity, text) in enumerate(rows):
+                parity &= 0xFFFFFFFF
+                if (key, block) != at:
+                    at, earlier = (key, block), []
+                for other_role, other_parity, other, place in earlier:
+                    # one of the two must look for a segment of the other
+                    if (role | other_role) == 3 and (parity ^ other_parity).bit_count() <= 2 * max_edits and within(text, other, max_edits):
+                        hits.append(i)
+                        places.append(place)
+                        break
+                earlier.append((role, parity, text, batch.column(6)[i]))
+            yield pa.RecordBatch.from_arrays([batch.column(5).take(pa.array(hits, pa.int64())), pa.array([p.as_py() for p in places], batch.schema.field(6).type)],
+                                             names=["line", "first"])
+
+    kinds = {f.name: f.dataType.simpleString() for f in first.schema}
+    return ordered.mapInArrow(compare, f"line binary, first {kinds['first']}")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
@@ -188,10 +219,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                              names=["id", "th", "at", "line"])
 
     lines = materialize(source.mapInArrow(places, f"id {kind}, th long, at int, line binary"))
-    first = lines.groupBy("line").agg(F.min(F.struct("id", "th", "at")).alias("first"))
-    links = materialize(similar_lines(source.select("__text"), max_edits, min_chars))
-    both = links.unionAll(links.select("b", "a"))
-    near = both.join(first.withColumnRenamed("line", "b"), "b").select(F.col("a").alias("line"), "first")
+    first = materialize(lines.groupBy("line").agg(F.min(F.struct("id", "th", "at")).alias("first")))
+    near = earlier_matches(source.select("__text"), first, max_edits, min_chars)
     earliest = first.unionByName(near).groupBy("line").agg(F.min("first").alias("first"))
     repeated = lines.join(earliest, "line").where(F.struct("id", "th", "at") != F.col("first"))
     gone = repeated.groupBy(F.col("id").alias("g_id"), F.col("th").alias("g_th")).agg(F.collect_set("at").alias("gone"))

@@ -44,9 +44,10 @@ def test_edit_distance_and_index_miss_nothing():
             assert (one ^ two).bit_count() <= 4
 
 
-@pytest.mark.parametrize("broadcast", [1_000_000, 0])
-def test_repeated_lines(spark, nothing, monkeypatch, broadcast):
+@pytest.mark.parametrize("broadcast, block", [(1_000_000, 4096), (0, 3)])
+def test_repeated_lines(spark, nothing, monkeypatch, broadcast, block):
     monkeypatch.setattr(linededup, "BROADCAST_LINES", broadcast)
+    monkeypatch.setattr(linededup, "BLOCK", block)
     rng = random.Random(3)
     pool = ["".join(rng.choice("abcdefgh ij") for _ in range(rng.randint(41, 55))) for _ in range(12)]
     texts = ["\n".join(edited(rng, rng.choice(pool), rng.choice([0, 0, 1, 3])) for _ in range(rng.randint(1, 5))) + f"\n\n \nshort {i % 9}\nshort" for i in range(25)] + [None, ""]
