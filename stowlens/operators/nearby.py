@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowlens.session import materialize
+
 EARTH_KM = 6371.0
 SITE = ["company", "facility_id"]
 
@@ -42,8 +44,8 @@ def neighbours(facilities: DataFrame, km: float = 10.0) -> DataFrame:
 def nearby_rival_prices(offers: DataFrame, facilities: DataFrame, km: float = 10.0) -> DataFrame:
     """Each facility's median price of a unit type in a run, beside the mean of what other
     companies' facilities within ``km`` charge for that type in that run."""
-    own = offers.where(F.col("best_visible_price_monthly").isNotNull() & F.col("normalized_unit_type").isNotNull()).groupBy(
-        "run_id", *SITE, "normalized_unit_type").agg(F.median("best_visible_price_monthly").alias("own_price"))
+    own = materialize(offers.where(F.col("best_visible_price_monthly").isNotNull() & F.col("normalized_unit_type").isNotNull()).groupBy(
+        "run_id", *SITE, "normalized_unit_type").agg(F.median("best_visible_price_monthly").alias("own_price")))
     rivals = neighbours(facilities, km).where(F.col("company") != F.col("other_company"))
     theirs = own.withColumnsRenamed({"company": "other_company", "facility_id": "other_facility_id", "own_price": "price"})
     around = theirs.join(rivals, ["other_company", "other_facility_id"]).groupBy("run_id", *SITE, "normalized_unit_type").agg(
