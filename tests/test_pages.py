@@ -53,12 +53,12 @@ ROOMVAULT_PAGE = (
 )
 
 STOWHOUSE_PAGE = (
-    '<html><body><div class="admin-fee-banner-reserve-below">A one-time $29 admin fee.</div>'
+    '<html><body><div class="admin-fee-banner-reserve-below">New tenants pay $17 once for paperwork.</div>'
     '<div class="unit-list-item ClimateControl IsSmall" data-unitid="V_1">'
     '<div class="unit-name">Small Unit</div><div class="unit-grid-item unit-size"><span class="unit-size">'
     "5'x5'</span></div><span class=\"unit-property-value\">Indoor</span>"
-    '<div class="unit-price label" data-min-price="21.0" data-list-price="">$21</div>'
-    '<div class="promotion-content"><img alt="$1 first month rent" src="p.png"></div>'
+    '<div class="unit-price label" data-min-price="33.0" data-list-price="">$33</div>'
+    '<div class="promotion-content"><img alt="Two weeks on us" src="p.png"></div>'
     '<div class="promo-detail">Ends soon</div></div>'
     '<div class="unit-list-item" data-unitid="" id="V_2"><span class="size">10x10</span>'
     '<div class="unit-name">Cut off'
@@ -68,7 +68,7 @@ BOXNEST_PAGE = (
     '<html><body><div class="csUnitFacilityListing" data-price="53.00" data-unitprice="$47.5" '
     'data-encodedfeatures="CNC"><div class="csUnitColumn01"><p><span aria-hidden="true">5\'x5\'* Unit</span>'
     '<span class="sr-only">Unit size</span></p></div><ul class="csDisplayFeatures"><li>Indoor</li>'
-    '<li>Climate Controlled</li></ul><div class="promotions-text">10% Off</div></div>'
+    '<li>Climate Controlled</li></ul><div class="promotions-text">Save 12% today</div></div>'
     '<div class="csUnitFacilityListing" data-price="abc" data-unitprice="60"><div class="csUnitColumn01">'
     '<p>10x10</p></div><span class="ptDiscountPriceSpan">$55.00</span></div></body></html>'
 )
@@ -93,7 +93,7 @@ def test_parser_reads_open_elements_to_the_end():
     facts = html_cards.read_page("stowhouse", STOWHOUSE_PAGE)
     assert [c["unitid_attr"] for c in facts["cards"]] == ["V_1", ""]
     assert facts["cards"][1]["name_text"] == "Cut off"
-    assert facts["admin_below_text"] == "A one-time $29 admin fee."
+    assert facts["admin_below_text"] == "New tenants pay $17 once for paperwork."
     ld = html_cards.read_page("roomvault", ROOMVAULT_PAGE)["ld_objects"]
     assert [o["ld_type"] for o in ld] == ["['LocalBusiness', 'SelfStorage']"]
 
@@ -133,9 +133,9 @@ def test_attribute_cards(spark):
     a, b = rows
     assert (a.operator_unit_id, a.raw_unit_label, a.raw_size_text) == ("V_1", "Small Unit", "5'x5'")
     assert a.raw_feature_text == "Indoor; Climate Controlled; Small"
-    assert a.raw_price_text == "online_only:$21.0"
-    assert a.raw_promo_text == "$1 first month rent; Ends soon"
-    assert a.raw_admin_fee_text == "A one-time $29 admin fee." and a.raw_availability_text == "Available"
+    assert a.raw_price_text == "online_only:$33.0"
+    assert a.raw_promo_text == "Two weeks on us; Ends soon"
+    assert a.raw_admin_fee_text == "New tenants pay $17 once for paperwork." and a.raw_availability_text == "Available"
     assert (b.operator_unit_id, b.raw_size_text, b.raw_unit_label) == ("V_2", "10x10", "Cut off")
 
 
@@ -146,7 +146,7 @@ def test_coded_cards(spark):
     assert a.operator_unit_id == "30_1" and b.operator_unit_id == "30_2"
     assert a.raw_feature_text == "Indoor; Climate Controlled"
     assert a.raw_price_text == "online_only:$47.50 | in_store:$53"
-    assert a.raw_promo_text == "10% Off" and a.raw_unit_label == "5'x5'* Unit"
+    assert a.raw_promo_text == "Save 12% today" and a.raw_unit_label == "5'x5'* Unit"
     assert b.raw_price_text == "online_only:$55.00" and b.raw_unit_label == "10x10"
 
 
@@ -168,7 +168,7 @@ def test_no_markup_hides_the_rest_of_a_page():
 
 
 def test_comment_separates_text():
-    assert html_cards.parse_html("<b>$21<!-- -->/mo</b>").text() == "$21 /mo"
+    assert html_cards.parse_html("<b>$33<!-- -->/mo</b>").text() == "$21 /mo"
 
 
 def test_deeply_nested_json_gives_no_object():
