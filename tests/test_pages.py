@@ -168,7 +168,7 @@ def test_no_markup_hides_the_rest_of_a_page():
 
 
 def test_comment_separates_text():
-    assert html_cards.parse_html("<b>$33<!-- -->/mo</b>").text() == "$21 /mo"
+    assert html_cards.parse_html("<b>$33<!-- -->/mo</b>").text() == "$33 /mo"
 
 
 def test_deeply_nested_json_gives_no_object():
