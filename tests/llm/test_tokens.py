@@ -29,3 +29,12 @@ def test_packing_round_trip(docs, texts, nothing):
         assert ids.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 1]
         assert own.start.tolist() == [0, *np.cumsum(own.length)[:-1]] and set(own.doc_tokens) == {len(ids)}
     assert packing.pack(nothing, ranks).count() == 0
+    assert (pieces.groupby("bucket").length.nunique() == 1).all()
+    assert pieces.sort_values("sequence_id").bucket.diff().ne(0).sum() == pieces.bucket.nunique()  # each bucket in one stretch
+
+
+def test_long_blanks():
+    library = Tokenizer.from_str(vocabulary("byte_bpe_50k.json").decode())
+    ranks, blank = vocabulary("byte_bpe_50k.tiktoken"), " \n" * 550_000
+    for text in (blank, f"a{blank}b {blank[:150_000]}", f"x{blank[:150_001]}<|endoftext|>{blank[:99_999]}\x1c", f"{blank[:200_000]}\u3000\u3000é"):
+        assert packing.token_ids(ranks, text).tolist() == library.encode(text, add_special_tokens=False).ids
