@@ -33,15 +33,16 @@ def keyed(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = (
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("th"), text.alias("text"), *keep)
 
 
-def windows(df: DataFrame, column: str, n: int) -> DataFrame:
+def windows(df: DataFrame, column: str, n: int, filled: int | None = None) -> DataFrame:
     """One row for each run of ``n`` consecutive elements of an array column: its
-    position ``pos`` (from 0) and the elements ``g0`` to ``g{n-1}``."""
+    position ``pos`` (from 0) and the elements ``g0`` to ``g{n-1}``. Only ``g{filled}``, by
+    default the last, must be there; others may be NULL."""
     rest = [c for c in df.columns if c != column]
     shifted = df.select(*rest, *[
         (F.slice(column, i + 1, F.size(column)) if i else F.col(column)).alias(f"g{i}") for i in range(n)
     ])
     zipped = shifted.select(*rest, F.posexplode(F.arrays_zip(*[f"g{i}" for i in range(n)])).alias("pos", "g"))
-    return zipped.where(F.col(f"g.g{n - 1}").isNotNull()).select(*rest, "pos", *[f"g.g{i}" for i in range(n)])
+    return zipped.where(F.col(f"g.g{n - 1 if filled is None else filled}").isNotNull()).select(*rest, "pos", *[f"g.g{i}" for i in range(n)])
 
 
 def inline_rows(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:

@@ -1,22 +1,25 @@
 """Benchmark decontamination: document words that stand inside a passage of a benchmark.
 
-Winnowing: of the word-gram hashes inside each window of ten words the smallest is kept,
-in documents and benchmark alike. Equal windows keep equal hashes, so a join on them
-misses no shared passage of ten words or more. A joined pair counts once the whole window
-agrees, and overlapping windows extend each other to the full shared span.
+Winnowing: of the hashes of all five-word runs inside each window of ten words only the
+smallest is kept, about two for seven words, in documents and benchmark alike. Equal windows
+keep equal hashes, so a join on them misses no shared passage of ten words or more. Each
+joined pair is then extended word by word to both sides, and counts from ten words on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowlens.llm import common as C
 
-WINDOW = 10
-#: Benchmark windows up to which they are broadcast (about 30 bytes each).
+#: Words of a shared passage, and of the runs whose hashes are compared.
+WINDOW, RUN = 10, 5
+#: Benchmark windows up to which their fingerprints are broadcast (about 60 bytes for each window).
 BROADCAST_WINDOWS = 1_000_000
 
 
@@ -27,7 +30,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Returns one row per input row: ``id``, the columns of ``keep``, ``n_words``, ``n_hit`` (words inside a shared
     window) and ``items`` (ids, as sorted strings, of the items with a shared window).
-    An item shorter than ``window`` words is one window; an item without words has none.
+    An item shorter than ``window`` words is one window, found by the hash of all its words; an
+    item without words has none. ``window`` is at least ``RUN`` words.
     NULL and wordless texts have no words and no hits; repeated rows each keep their
     result; an item id of NULL appears as ``null``.
 
@@ -41,23 +45,23 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     sizes = items.groupBy(length.alias("n")).agg(
         F.sum(F.size("w") - length + 1).alias("windows")).collect()  # one row per window length
     small = sum(r["windows"] for r in sizes) <= BROADCAST_WINDOWS
-    split = base.select("id", "th", _word_hashes(F.col("text")).alias("w"))
-    found = []
-    for n in sorted(r["n"] for r in sizes):
-        of_length = items.where(length == n)
-        theirs = _fingerprints(of_length, n).select("item", F.col("print").alias("b_print"), F.col("whole").alias("b_whole")).distinct()
-        ours = _fingerprints(split, n)
-        same = (F.col("print") == F.col("b_print")) & (F.col("whole") == F.col("b_whole"))
-        found.append(ours.join(F.broadcast(theirs) if small else theirs, same)
-                     .select("id", "th", "pos", F.lit(n).alias("n"), "item"))
+    short = sorted(r["n"] for r in sizes if r["n"] < window)
+
     counted = base.select("id", "th", *keep, F.size(C.words(F.col("text"))).cast("long").alias("n_words"))
-    if not found:
+    if not sizes:
         return counted.select("id", *keep, "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
 
-    hits = reduce(DataFrame.unionAll, found)
+    ours = _fingerprints(base.select("id", "th", _word_hashes(F.col("text")).alias("w")), window, short)
+    around = [c for c in ours.columns if c.startswith("g")]
+    brief = items.where(F.size("w") < window).select(
+        "item", F.size("w").alias("n"), F.xxhash64("w").alias("print"), *[F.lit(None).cast("long").alias(g) for g in around])
+    theirs = _fingerprints(items, window).select("item", F.lit(window).alias("n"), "print", *around).unionAll(brief).groupBy(
+        F.col("print").alias("b_print"), "n", *[F.col(g).alias(f"b_{g}") for g in around]).agg(F.collect_set("item").alias("items"))
+    joined = ours.join(F.broadcast(theirs) if small else theirs, F.col("print") == F.col("b_print"))
+    hits = _extended(joined, around, window)
     word = F.explode(F.sequence("pos", F.col("pos") + F.col("n") - 1)).alias("word")
     covered = hits.select("id", "th", word).distinct().groupBy("id", "th").agg(F.count("*").alias("n_hit"))
-    shared = hits.select("id", "th", "item").distinct()
+    shared = hits.select("id", "th", F.explode("items").alias("item")).distinct()
     per_doc = (covered.withColumn("item", F.lit(None).cast("string"))
                .unionByName(shared.withColumn("n_hit", F.lit(0).cast("long")))
                .groupBy(F.col("id").alias("h_id"), F.col("th").alias("h_th"))
@@ -68,15 +72,46 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def _word_hashes(text):
+def _word_hashes(text: Column) -> Column:
     return F.transform(C.words(text), lambda w: F.xxhash64(w))
 
 
-def _fingerprints(df: DataFrame, n: int) -> DataFrame:
-    """For each window of ``n`` words: ``print``, the smallest hash of its runs of half the
-    window, and ``whole``, the hash of all its words."""
-    k = (n + 1) // 2
-    runs = [F.xxhash64(*[f"g{i + j}" for j in range(k)]) for i in range(n - k + 1)]
-    smallest = F.least(*runs) if len(runs) > 1 else runs[0]
-    return C.windows(df, "w", n).withColumns(
-        {"print": smallest, "whole": F.xxhash64(*[f"g{i}" for i in range(n)])}).drop(*[f"g{i}" for i in range(n)])
+def _fingerprints(df: DataFrame, window: int, short: Sequence[int] = ()) -> DataFrame:
+    """The runs of ``RUN`` words whose hash is the smallest (the first such one) in some window.
+
+    Gives ``print``, the hash, ``pos``, the run's first word, and ``g0``, ``g1``, ... the words
+    of all windows that hold the run, NULL outside the text. For each length in ``short`` there
+    is also a ``print`` of that many words at every position.
+    """
+    reach = window - RUN
+    padded = df.withColumn("w", F.concat(F.array_repeat(F.lit(None).cast("long"), reach), "w"))
+    rows = C.windows(padded, "w", 2 * reach + RUN, filled=reach)
+    # Words mixed by shifts and XOR: cheap, and decided by the words themselves after the join.
+    mixed = {f"h{i}": reduce(Column.bitwiseXOR, [F.shiftleft(f"g{i + j}", j) for j in range(RUN)]) for i in range(2 * reach + 1)}
+    own = F.col(f"h{reach}")
+    larger = [F.col(f"h{reach - i}") > own for i in range(1, reach + 1)]
+    no_smaller = [F.col(f"h{reach + i}") >= own for i in range(1, reach + 1)]
+    smallest = _leading(larger) + _leading(no_smaller) >= reach
+    words = [[F.col(f"g{reach + i}") for i in range(n)] for n in short]
+    prints = F.array(F.when(smallest, own), *[F.when(w[-1].isNotNull(), F.xxhash64(F.array(*w))) for w in words])
+    # Exploding, unlike a filter, keeps the optimizer from writing out each hash wherever it is compared.
+    return rows.withColumns(mixed).withColumn("print", F.explode(F.array_compact(prints))).drop(*mixed)
+
+
+def _extended(joined: DataFrame, around: list[str], window: int) -> DataFrame:
+    """The shared passages around joined runs: ``pos``, their first word, and ``n``, their length."""
+    reach = window - RUN
+    same = [F.coalesce(F.col(g) == F.col(f"b_{g}"), F.lit(False)) for g in around]
+    before, after = _leading(same[:reach][::-1]), _leading(same[reach + RUN:])
+    length = F.when(reduce(and_, same[reach:reach + RUN]), before + RUN + after)
+    brief = F.col("n") < window
+    return joined.select("id", "th", "items", F.when(brief, F.col("pos")).otherwise(F.col("pos") - before).alias("pos"),
+                         F.when(brief, F.col("n")).when(length >= window, length).alias("n")).where("n IS NOT NULL")
+
+
+def _leading(conditions: list[Column]) -> Column:
+    """How many of the conditions hold before the first that doesn't."""
+    count = F.lit(len(conditions))
+    for i in reversed(range(len(conditions))):
+        count = F.when(conditions[i], count).otherwise(i)
+    return count
