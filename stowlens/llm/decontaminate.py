@@ -59,13 +59,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.col("print").alias("b_print"), "n", *[F.col(g).alias(f"b_{g}") for g in around]).agg(F.collect_set("item").alias("items"))
     joined = ours.join(F.broadcast(theirs) if small else theirs, F.col("print") == F.col("b_print"))
     hits = _extended(joined, around, window)
-    word = F.explode(F.sequence("pos", F.col("pos") + F.col("n") - 1)).alias("word")
-    covered = hits.select("id", "th", word).distinct().groupBy("id", "th").agg(F.count("*").alias("n_hit"))
-    shared = hits.select("id", "th", F.explode("items").alias("item")).distinct()
-    per_doc = (covered.withColumn("item", F.lit(None).cast("string"))
-               .unionByName(shared.withColumn("n_hit", F.lit(0).cast("long")))
-               .groupBy(F.col("id").alias("h_id"), F.col("th").alias("h_th"))
-               .agg(F.sum("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items")))
+    # Words and items in one pass, so that the documents are searched once.
+    words = F.transform(F.sequence("pos", F.col("pos") + F.col("n") - 1), lambda i: F.struct(i.alias("word"), F.lit(None).cast("string").alias("item")))
+    found = F.transform("items", lambda i: F.struct(F.lit(None).cast("int").alias("word"), i.alias("item")))
+    per_doc = hits.select("id", "th", F.inline(F.concat(words, found))).distinct().groupBy(F.col("id").alias("h_id"), F.col("th").alias("h_th")).agg(
+        F.count("word").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
     on = F.col("id").eqNullSafe(F.col("h_id")) & (F.col("th") == F.col("h_th"))
     return counted.join(per_doc, on, "left").select(
         "id", *keep, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
