@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowlens.operators.graph import connected
 from stowlens.session import materialize
 
 EARTH_KM = 6371.0
@@ -54,3 +55,26 @@ def nearby_rival_prices(offers: DataFrame, facilities: DataFrame, km: float = 10
     return own.join(around, ["run_id", *SITE, "normalized_unit_type"]).select(
         "run_id", *SITE, "normalized_unit_type", "own_price", "rivals", "rival_price",
         F.when(rival != 0, (F.col("own_price") - rival) / rival).alias("premium_discount_pct"))
+
+
+def trade_areas(facilities: DataFrame, km: float = 10.0) -> DataFrame:
+    """The ``trade_area`` of each facility that has both coordinates.
+
+    Facilities at most ``km`` apart share an area, and so do those joined by others between
+    them. An area is named for the least ``company/facility_id`` in it.
+    """
+    name = lambda company, facility: F.concat_ws("/", company, facility)
+    links = neighbours(facilities, km).select(name("company", "facility_id").alias("a"), name("other_company", "other_facility_id").alias("b"))
+    placed = facilities.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(*SITE, name(*SITE).alias("node"))
+    return placed.join(connected(links.where("a < b")), "node", "left").select(*SITE, F.coalesce("label", "node").alias("trade_area"))
+
+
+def trade_area_prices(offers: DataFrame, facilities: DataFrame, km: float = 10.0) -> DataFrame:
+    """Each company's median price and share of the priced offers in a trade area and run."""
+    area = ["run_id", "trade_area"]
+    placed = offers.where("best_visible_price_monthly IS NOT NULL").select("run_id", *SITE, "best_visible_price_monthly").join(
+        trade_areas(facilities, km), SITE)
+    found = materialize(placed.groupBy(*area, "company").agg(
+        F.count_distinct("facility_id").alias("facilities"), F.count("*").alias("units"), F.median("best_visible_price_monthly").alias("median_price")))
+    return found.join(found.groupBy(*area).agg(F.sum("units").alias("all_units")), area).select(
+        *area, "company", "facilities", "units", "median_price", (F.col("units") / F.col("all_units")).alias("unit_share"))

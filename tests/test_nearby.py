@@ -44,3 +44,27 @@ def test_rival_prices_equal_every_pair_compared(spark):
     pairs = {tuple(r) for r in nearby.neighbours(facilities).collect()}
     assert pairs == {(*a, *b) for a in sites for b in sites if a != b and None not in sites[a] + sites[b] and km(sites[a], sites[b]) <= 10}
     assert {(c, d, a, b) for a, b, c, d in pairs} == pairs
+
+
+def test_trade_areas(spark):
+    rng = random.Random(3)
+    # a chain longer than the distance, a dense town, a facility alone and one without a place
+    sites = {("b", f"chain{i}"): (40.0, -100.0 + i * 0.1) for i in range(9)}
+    sites |= {(rng.choice("abc"), f"town{i}"): (rng.gauss(30, 0.05), rng.gauss(-97, 0.05)) for i in range(12)}
+    sites |= {("c", "alone"): (10.0, 10.0), ("a", "lost"): (None, 10.0)}
+    area = {s: "/".join(s) for s, p in sites.items() if None not in p}
+    for _ in area:
+        area = {s: min(area[o] for o in area if km(sites[s], sites[o]) <= 10) for s in area}
+    facilities = spark.createDataFrame([(*s, *p) for s, p in sites.items()], "company string, facility_id string, latitude double, longitude double")
+    assert {(r.company, r.facility_id): r.trade_area for r in nearby.trade_areas(facilities).collect()} == area
+    assert len({area["b", f"chain{i}"] for i in range(9)}) == 1
+
+    offers = [(run, *site, rng.choice([None, 40.0, 55.0, 70.0])) for run in ("r1", "r2") for site in sites for _ in range(3)]
+    table = spark.createDataFrame(offers, "run_id string, company string, facility_id string, best_visible_price_monthly double")
+    groups: dict = {}
+    for run, company, facility, price in offers:
+        if price is not None and (company, facility) in area:
+            groups.setdefault((run, area[company, facility]), {}).setdefault(company, []).append((facility, price))
+    expected = {(*key, c, len({f for f, _ in own}), len(own), median(p for _, p in own), round(len(own) / sum(map(len, companies.values())), 9))
+                for key, companies in groups.items() for c, own in companies.items()}
+    assert {(*r[:6], round(r[6], 9)) for r in nearby.trade_area_prices(table, facilities).collect()} == expected
