@@ -39,6 +39,12 @@ def run_ledger(records: DataFrame) -> DataFrame:
     )
 
 
+def closing_times(records: DataFrame) -> DataFrame:
+    """When each run first completed: ``run_id, closed_at``."""
+    return records.where((F.col("status") == COMPLETED) & F.col("completed_at").isNotNull()).groupBy("run_id").agg(
+        F.min("completed_at").alias("closed_at"))
+
+
 def completed_runs(ledger: DataFrame, mode: str = FULL, exclude: str | None = None,
                    limit: int | None = None) -> DataFrame:
     """Completed runs of a mode, newest first, with rank 1, 2, ..."""
