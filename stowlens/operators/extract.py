@@ -324,14 +324,14 @@ def card_units(facts: DataFrame, dates: DataFrame) -> DataFrame:
 ROUTE_CARD_LAYOUT = {"static_cards", "rendered_cards"}
 
 
-def choose_page_variant(facts: DataFrame, embedded: DataFrame) -> DataFrame:
-    """Per (company, source_url), the page variant the offers come from.
+def choose_page_variant(facts: DataFrame, embedded: DataFrame, page: tuple[str, ...] = ("company", "source_url")) -> DataFrame:
+    """Per page (facts of several runs: with their ``run_id``), the variant the offers come from.
 
     Each variant (static or rendered) is its latest fetch with HTML. The static
     variant wins when it shows cards of its layout; else, for the first company,
     when it has embedded offers; else a rendered variant; else the empty static one.
     """
-    latest = Window.partitionBy("company", "source_url", "rendered").orderBy(F.col("fetched_at").desc())
+    latest = Window.partitionBy(*page, "rendered").orderBy(F.col("fetched_at").desc())
     variants = (
         facts.select(*PAGE_KEYS, F.size("cards").alias("_cards"))
         .withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
@@ -347,7 +347,7 @@ def choose_page_variant(facts: DataFrame, embedded: DataFrame) -> DataFrame:
     )
     route = F.element_at(F.array(F.lit("static_cards"), F.lit("static_embedded"), F.lit("rendered_cards"),
                                  F.lit("static_empty")), F.col("_priority"))
-    best = Window.partitionBy("company", "source_url").orderBy("_priority")
+    best = Window.partitionBy(*page).orderBy("_priority")
     return (
         variants.withColumn("_priority", priority)
         .withColumn("_rn", F.row_number().over(best)).where("_rn = 1")

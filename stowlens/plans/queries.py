@@ -691,6 +691,19 @@ def stream_page_extraction(spark: SparkSession, root: str) -> DataFrame:
     return sink.offers()
 
 
+def stream_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Follow unit prices over the pages of all landed runs as one stream, then return every
+    price change found."""
+    from stowlens.session import new_work_path
+    from stowlens.streaming.prices import PriceStreamSink, landed_page_stream, start_following
+
+    work = new_work_path(spark, "stream-prices")
+    sink = PriceStreamSink(spark, f"{work}/sink")
+    pages = landed_page_stream(spark, _table_glob(root, "landed_pages"), _table_glob(root, "later_landed_pages"))
+    start_following(pages, sink, f"{work}/checkpoint").awaitTermination()
+    return sink.changes()
+
+
 def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Per completed run and unit key: offer count and cheapest and dearest visible
     price, across every stored run, for long-run price trends."""

@@ -19,6 +19,7 @@ from stowlens import schemas
 from stowlens.operators import extract as X
 from stowlens.session import materialize
 from stowlens.sources.pages import PAGE_FACTS, page_facts
+from stowlens.streaming.batches import BatchTables
 
 URL = ["company", "source_url"]
 BUCKETS = 64
@@ -31,33 +32,15 @@ def url_bucket(company="company", url="source_url"):
     return F.pmod(F.hash(F.col(company), F.col(url)), F.lit(BUCKETS)).cast("int")
 
 
-class PageStreamSink:
+class PageStreamSink(BatchTables):
     """Folders of the page stream: page log, facts, offers, failures, and which batch gave each
     URL its newest result."""
 
     def __init__(self, spark: SparkSession, root: str, discovered: DataFrame, dates: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.discovered = discovered.withColumn("url_bucket", url_bucket())
         self.dates = dates
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
-
-    def _write(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> None:
-        """Write a batch's part of a table; it replaces that of an earlier attempt, also if it
-        is empty."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(
-            f"{self.path(name)}/batch_id={batch_id}")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's pages, then the new results of their URLs."""
         log = batch.select("run_id", "company", "source_url", "rendered", "fetched_at", "error",
