@@ -59,7 +59,8 @@ def round_half_even_exact(x: Column, places: int) -> Column:
 
     With y = |x| * 10^places, the product is split into its rounded value p and the
     exact rounding error e (Dekker's product, plain double arithmetic), so the side
-    of the nearest half-integer that y lies on is decided exactly.
+    of the nearest half-integer that y lies on is decided exactly. From y = 2^53 on,
+    doubles are further apart than such decimals, so the value stays.
     """
     scale = float(10 ** places)
     a = F.abs(x)
@@ -69,15 +70,13 @@ def round_half_even_exact(x: Column, places: int) -> Column:
     a_lo = a - a_hi
     err = (a_hi * F.lit(scale) - p) + a_lo * F.lit(scale)
     q = F.floor(p).cast("double")
-    diff = (p - (q + F.lit(0.5))) + err
+    diff = ((p - q) - F.lit(0.5)) + err
     even = (q % F.lit(2.0)) == F.lit(0.0)
     rounded = F.when(diff > 0, q + 1).when(diff < 0, q).when(even, q).otherwise(q + 1)
     exact = F.when(x < 0, -rounded / F.lit(scale)).otherwise(rounded / F.lit(scale))
-    plain = F.call_function("format_number", x, F.lit("0." + "0" * places)).try_cast("double")
     return (
         F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(x) | (a == F.lit(float("inf"))), x)
-        .when(a >= F.lit(1e9), plain)
+        .when(F.isnan(x) | (p >= F.lit(2.0 ** 53)), x)
         .otherwise(exact)
     )
 

@@ -14,6 +14,7 @@ left open ends where the page ends, so a cut-off card keeps the fields it has.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -66,6 +67,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("[document]", {}, None)
         self.current = self.root
+        self.open = Counter()  # open elements by tag, so that a stray end tag is cheap
         self.new_text = False
 
     def handle_comment(self, data):
@@ -86,18 +88,19 @@ class _TreeBuilder(HTMLParser):
         self.current.children.append(node)
         if tag not in VOID_TAGS:
             self.current = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS:
-            self.current = self.current.parent
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        node = self.current
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.current = node.parent
+        closed = None
+        while self.open[tag] and closed != tag:
+            closed = self.current.tag
+            self.open[closed] -= 1
+            self.current = self.current.parent
 
     def handle_data(self, data):
         children = self.current.children

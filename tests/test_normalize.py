@@ -101,3 +101,10 @@ def test_key_numbers_print_like_python(spark):
 
     got = [r[0] for r in df.select(python_float_text(F.col("x"))).collect()]
     assert got == [str(v) for v in values]
+
+
+def test_large_values_round_like_python(spark):
+    rng = random.Random(3)
+    values = [rng.choice([-1, 1]) * rng.randrange(1 << 53) * 2.0 ** -rng.randrange(24) for _ in range(3000)] + [1e9 + 0.00005, 1e300, float("inf")]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_half_even_exact(F.col("v"), 4).alias("r")).collect()
+    assert all(r.r == round(r.v, 4) for r in got) and len(got) == 3003

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from stowlens.operators import extract as X
 from stowlens.sources import html_cards
@@ -185,3 +186,12 @@ def test_only_json_zeros_count_as_unset(spark):
     expected = {"000": True, "00": True, "7": True, "0": False, "0.0": False, "-0": False, "0e5": False, "": False, "false": False}
     rows = spark.createDataFrame([(v,) for v in expected], "x string").select("x", truthy(F.col("x")).alias("set"))
     assert {r.x: r.set for r in rows.collect()} == expected
+
+
+def test_stray_end_tags_change_nothing_and_stay_cheap():
+    assert html_cards.parse_html("<div><b>a</i></b></br></b>c</div></div>d").text() == html_cards.parse_html("<div><b>a</b>c</div>d").text()
+    page = html_cards.parse_html("<div/><p><b>x</p>y")
+    assert [getattr(c, "tag", c) for c in page.children] == ["div", "p", "y"]
+    started = time.process_time()
+    html_cards.parse_html("<u>" * 20_000 + "</i>" * 20_000)
+    assert time.process_time() - started < 5  # climbing the open elements each time takes over twenty seconds
