@@ -19,7 +19,7 @@ from stowlens import schemas
 from stowlens.operators import extract as X
 from stowlens.session import materialize
 from stowlens.sources.pages import PAGE_FACTS, page_facts
-from stowlens.streaming.batches import BatchTables
+from stowlens.streaming.batches import BatchTables, landing_files
 
 URL = ["company", "source_url"]
 BUCKETS = 64
@@ -88,13 +88,9 @@ class PageStreamSink(BatchTables):
 
 
 def start_extracting(spark: SparkSession, source_path: str, sink: PageStreamSink, checkpoint: str,
-                     max_files_per_trigger: int = 1):
+                     max_files_per_trigger: int | None = 1):
     """Start the page stream (available-now trigger) and return the running query."""
-    stream = (
-        spark.readStream.schema(schemas.LANDED_PAGES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
-    )
+    stream = landing_files(spark, source_path, schemas.LANDED_PAGES, max_files_per_trigger)
     return (
         stream.writeStream.foreachBatch(sink.process)
         .option("checkpointLocation", checkpoint)

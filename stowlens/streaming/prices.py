@@ -20,7 +20,7 @@ from stowlens.operators.facilities import parse_facility_url
 from stowlens.operators.normalize import derive_offer_columns
 from stowlens.session import materialize
 from stowlens.sources.pages import PAGE_FACTS, page_facts
-from stowlens.streaming.batches import BatchTables
+from stowlens.streaming.batches import BatchTables, landing_files
 
 PAGE = ["run_id", "company", "source_url"]
 STARTS_SCHEMA = "run_id string, fetched_at timestamp, batch_id bigint"
@@ -113,9 +113,9 @@ def start_following(pages: DataFrame, sink: PriceStreamSink, checkpoint: str):
     return pages.writeStream.foreachBatch(sink.process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def landed_page_stream(spark, *paths: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_page_stream(spark, *paths: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The pages landing in several folders, as one stream."""
-    streams = [spark.readStream.schema(schemas.LANDED_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path) for path in paths]
+    streams = [landing_files(spark, path, schemas.LANDED_PAGES, max_files_per_trigger) for path in paths]
     stream = streams[0]
     for other in streams[1:]:
         stream = stream.unionByName(other)
