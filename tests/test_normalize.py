@@ -108,3 +108,10 @@ def test_large_values_round_like_python(spark):
     values = [rng.choice([-1, 1]) * rng.randrange(1 << 53) * 2.0 ** -rng.randrange(24) for _ in range(3000)] + [1e9 + 0.00005, 1e300, float("inf")]
     got = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_half_even_exact(F.col("v"), 4).alias("r")).collect()
     assert all(r.r == round(r.v, 4) for r in got) and len(got) == 3003
+
+
+def test_each_text_is_cleaned_once(spark):
+    raw = spark.createDataFrame([raw_row(raw_size_text="5x10")], RAW_DDL)
+    plan = N.derive_offer_columns(raw)._jdf.queryExecution().optimizedPlan().toString()
+    for text in ("size_text", "unit_label", "feature_text", "price_text"):
+        assert plan.count(f"regexp_replace(raw_{text}#") == 1, text
