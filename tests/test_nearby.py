@@ -68,3 +68,13 @@ def test_trade_areas(spark):
     expected = {(*key, c, len({f for f, _ in own}), len(own), median(p for _, p in own), round(len(own) / sum(map(len, companies.values())), 9))
                 for key, companies in groups.items() for c, own in companies.items()}
     assert {(*r[:6], round(r[6], 9)) for r in nearby.trade_area_prices(table, facilities).collect()} == expected
+
+
+def test_a_dense_town_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "BLOCK", 7)
+    sites = [("ab"[i % 2], str(i), 30.0 + i * 1e-4, -97.0) for i in range(60)]
+    facilities = spark.createDataFrame(sites, "company string, facility_id string, latitude double, longitude double")
+    offers = spark.createDataFrame([("r1", c, f, "small", 10.0 if c == "a" else 20.0) for c, f, _, _ in sites],
+                                   "run_id string, company string, facility_id string, normalized_unit_type string, best_visible_price_monthly double")
+    got = nearby.nearby_rival_prices(offers, facilities).collect()
+    assert sorted((r.company, r.facility_id, r.rivals, r.rival_price) for r in got) == sorted((c, f, 30, 20.0 if c == "a" else 10.0) for c, f, _, _ in sites)
