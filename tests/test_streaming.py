@@ -81,3 +81,12 @@ def test_page_stream_drops_replaced_results(spark, scratch_dir):
     for _ in range(2):  # the second time as after a restart
         sink.process(emptied, 2)
         assert seen(sink.offers(), "raw_size_text") == [("11", "5x5")] and sink.failures().count() == 0
+
+
+def test_small_files_that_wait_together_are_one_batch(spark, data_dir, scratch_dir):
+    ds = Dataset(spark, f"{data_dir}/sf0.001")
+    some = ds.history.limit(60)
+    _split_into_files(some, f"{scratch_dir}/src", 3)
+    start_normalizing(spark, f"{scratch_dir}/src", ds.facilities(), f"{scratch_dir}/sink", f"{scratch_dir}/ckpt", None).awaitTermination()
+    assert os.listdir(f"{scratch_dir}/sink/offers") == ["batch_id=0"]
+    assert read_normalized(spark, f"{scratch_dir}/sink").count() == some.distinct().count()
