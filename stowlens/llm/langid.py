@@ -21,40 +21,63 @@ from stowlens.llm.batches import map_texts
 
 #: Labelled rows per language to learn from, on average; all of them if there are fewer.
 SAMPLE = 1000
-#: Bytes of the longest piece in use, and of a word before it is cut.
-LONGEST, WORD = 8, 24
+#: Bytes after which a word is cut, or those of the longest piece if that is longer.
+WORD = 24
+#: Words whose lattices are held at once.
+WORDS_AT_ONCE = 16_384
 EM_ROUNDS = 4
 UNDETERMINED = "und"
 
 
 @lru_cache(maxsize=2)
 def piece_tables(ranks: bytes) -> list[np.ndarray]:
-    """The vocabulary's pieces of 1 to LONGEST bytes, as sorted integers by length."""
-    pieces = [base64.b64decode(line.split()[0]) for line in ranks.splitlines()]
-    return [np.sort(np.array([int.from_bytes(p, "little") for p in pieces if len(p) == n], np.uint64)) for n in range(1, LONGEST + 1)]
+    """All pieces of the vocabulary, sorted, by length: up to 8 bytes as integers, longer ones as bytes."""
+    pieces: dict[int, list[bytes]] = {}
+    for line in ranks.splitlines():
+        piece = base64.b64decode(line.split()[0])
+        pieces.setdefault(len(piece), []).append(piece)
+    return [np.sort(np.array([int.from_bytes(p, "little") for p in pieces.get(n, [])], np.uint64) if n <= 8 else np.array(pieces.get(n, []), f"S{n}"))
+            for n in range(1, max(pieces) + 1)]
+
+
+def find(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in a sorted table, and whether they are there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.searchsorted(table, keys)
+    at[at == len(table)] = 0
+    return at, table[at] == keys
 
 
 class Lattice:
-    """All pieces inside each of a list of words (bytes, at most WORD long)."""
+    """All pieces inside each of a list of words (bytes)."""
 
     def __init__(self, words: list[bytes], tables: list[np.ndarray]):
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.order = np.argsort(-lengths, kind="stable")  # longest first: words that reach a place are a prefix
         self.longest = int(lengths.max(initial=0))
-        padded = np.frombuffer(b"".join(w.ljust(WORD + LONGEST, b"\0") for w in words), np.uint8).reshape(len(words), -1)[self.order]
+        padded = np.frombuffer(b"".join(w.ljust(self.longest + 8, b"\0") for w in words), np.uint8).reshape(len(words), -1)[self.order]
         self.lengths = lengths[self.order]
-        reach = [int(np.searchsorted(-self.lengths, -end, "right")) for end in range(WORD + 1)]
+        reach = [int(np.searchsorted(-self.lengths, -end, "right")) for end in range(self.longest + 1)]
         begin = np.cumsum([0, *map(len, tables)])
         self.missing = int(begin[-1])
-        self.edges = []  # (start, end, words that have it, piece number or ``missing``)
+        heads = np.unique(np.concatenate([np.ascontiguousarray(t.view(np.uint8).reshape(len(t), -1)[:, :8]).view("<u8").ravel()
+                                          for t in tables[8:] if len(t)] or [np.zeros(0, np.uint64)]))
+        self.edges = []  # (start, end, words that reach it, piece number or ``missing``)
         for start in range(self.longest):
             eight = np.ascontiguousarray(padded[:reach[start + 1], start:start + 8]).view("<u8").ravel()
-            for n in range(1, min(LONGEST, self.longest - start) + 1):
-                rows = reach[start + n]
-                key = eight[:rows] & np.uint64((1 << 8 * n) - 1)
-                at = np.searchsorted(tables[n - 1], key)
-                at[at == len(tables[n - 1])] = 0
-                self.edges.append((start, start + n, rows, np.where(tables[n - 1][at] == key, begin[n - 1] + at, self.missing)))
+            most = min(len(tables), self.longest - start)
+            for n in range(1, min(8, most) + 1):
+                rows = slice(reach[start + n])
+                at, there = find(eight[rows] & np.uint64((1 << 8 * n) - 1), tables[n - 1])
+                self.edges.append((start, start + n, rows, np.where(there, begin[n - 1] + at, self.missing)))
+            # Few words go on like a longer piece, so these edges list the words that have it.
+            rows = np.flatnonzero(find(eight[:reach[start + 9]], heads)[1]) if most > 8 else np.zeros(0, np.int64)
+            for n in range(9, most + 1):
+                rows = rows[rows < reach[start + n]]
+                at, there = find(np.ascontiguousarray(padded[rows, start:start + n]).view(f"S{n}").ravel(), tables[n - 1])
+                if there.any():
+                    self.edges.append((start, start + n, rows[there], begin[n - 1] + at[there]))
         self.edges.sort(key=lambda e: e[1])
 
     def forward(self, p: np.ndarray) -> np.ndarray:
@@ -62,7 +85,7 @@ class Lattice:
         total = np.zeros((self.longest + 1, len(self.lengths), p.shape[1]))
         total[0] = 1
         for start, end, rows, piece in self.edges:
-            total[end, :rows] += total[start, :rows] * p[piece]
+            total[end, rows] += total[start, rows] * p[piece]
         return total
 
     def word_logs(self, p: np.ndarray) -> np.ndarray:
@@ -80,16 +103,17 @@ class Lattice:
         whole = ahead[self.lengths, np.arange(n), 0]
         uses = np.zeros(self.missing + 1)
         for start, end, rows, piece in sorted(self.edges, key=lambda e: -e[0]):
-            share = behind[end, :rows] * p[piece]
-            behind[start, :rows] += share
-            uses += np.bincount(piece, counts[self.order][:rows] * ahead[start, :rows, 0] * share[:, 0] / whole[:rows], len(uses))
+            share = behind[end, rows] * p[piece]
+            behind[start, rows] += share
+            uses += np.bincount(piece, counts[self.order][rows] * ahead[start, rows, 0] * share[:, 0] / whole[rows], len(uses))
         return uses
 
 
-def parts(text: bytes) -> list[bytes]:
+def parts(text: bytes, tables: list[np.ndarray]) -> list[bytes]:
     """Words in lower case with the space before them, long ones cut."""
+    longest = max(WORD, len(tables))
     words = text.decode("utf-8", "replace").lower().encode("utf-8", "replace").split()
-    return [w[i:i + WORD] for w in (b" " + w for w in words) for i in range(0, len(w), WORD)]
+    return [w[i:i + longest] for w in (b" " + w for w in words) for i in range(0, len(w), longest)]
 
 
 def learn(labelled: DataFrame, ranks: bytes, text_col: str, lang_col: str, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
@@ -106,10 +130,10 @@ def learn(labelled: DataFrame, ranks: bytes, text_col: str, lang_col: str, sampl
 
     def maximize(frame: pd.DataFrame) -> pd.DataFrame:
         counts: dict[bytes, int] = {}
+        tables = piece_tables(ranks)
         for text in frame["text"]:
-            for part in parts(text.encode()):
+            for part in parts(text.encode(), tables):
                 counts[part] = counts.get(part, 0) + 1
-        tables = piece_tables(ranks)
         p = np.full((sum(map(len, tables)) + 1, 1), 1e-4)
         p[-1] = 0
         if counts:
@@ -136,11 +160,13 @@ def identify(docs: DataFrame, training: Column, ranks: bytes, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def predict(texts: list[bytes]) -> dict:
-        split = [parts(t) if any(map(str.isalpha, t.decode("utf-8", "replace"))) else [] for t in texts]
-        number = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
-        if not names or not number:
+        tables = piece_tables(ranks)
+        split = [parts(t, tables) if any(map(str.isalpha, t.decode("utf-8", "replace"))) else [] for t in texts]
+        every = sorted({w for words in split for w in words}, key=len)  # words of like length make small lattices
+        if not names or not every:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        logs = Lattice(list(number), piece_tables(ranks)).word_logs(shared.value)
+        number = {w: i for i, w in enumerate(every)}
+        logs = np.concatenate([Lattice(every[i:i + WORDS_AT_ONCE], tables).word_logs(shared.value) for i in range(0, len(every), WORDS_AT_ONCE)])
         langs, scores = [], []
         for words in split:
             if not words:

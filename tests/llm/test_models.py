@@ -38,7 +38,9 @@ def test_language_model_learns_order(spark):
 
 
 def test_word_probability_sums_all_segmentations():
-    tables = langid.piece_tables(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    tables = langid.piece_tables(ranks)
+    assert sum(map(len, tables)) == len(ranks.splitlines())
     begin = np.cumsum([0, *map(len, tables)])
     p = np.append(np.random.default_rng(0).random(begin[-1]) / 1e4, 0)[:, None]
     listed = [b" the", b"x", " été".encode(), b" internationally"]
@@ -47,8 +49,9 @@ def test_word_probability_sums_all_segmentations():
         upto = [1.0]
         for end in range(1, len(word) + 1):
             upto.append(0.0)
-            for n in range(1, min(langid.LONGEST, end) + 1):
-                at = np.flatnonzero(tables[n - 1] == int.from_bytes(word[end - n:end], "little"))
+            for n in range(1, min(len(tables), end) + 1):
+                piece = word[end - n:end]
+                at = np.flatnonzero(tables[n - 1] == (int.from_bytes(piece, "little") if n <= 8 else piece))
                 upto[-1] += upto[end - n] * p[begin[n - 1] + at, 0].sum()
         return math.log(upto[-1])
 
