@@ -49,6 +49,24 @@ def test_counted_offers_give_the_changes_of_all_pairs(spark):
         assert one == other and len(one) == 4
 
 
+def test_counted_offers_are_joined_once(spark):
+    """Every run and unit is shuffled once a side; a run whose baseline is empty has no rows."""
+    def offer(run, key, price):
+        known = dict(run_id=run, company="boxnest", facility_id="1", unit_key=key, scrape_date=dt.date(2026, 3, 1), best_visible_price_monthly=price)
+        return tuple(known.get(c) for c in D.DIFF_INPUT_COLUMNS)
+
+    kinds = {"scrape_date": "date", "best_visible_price_monthly": "double", "price_per_sqft_month": "double", "admin_fee": "double"} | dict.fromkeys(
+        ("climate_controlled", "drive_up", "elevator_access", "first_floor", "upper_floor", "vehicle_parking"), "boolean")
+    offers = spark.createDataFrame([offer("a", "gone", 5.0), offer("a", "kept", 7.0), offer("a", "kept", 7.0), offer("b", "kept", 9.0), offer("b", "new", 4.0)],
+                                   ", ".join(f"{c} {kinds.get(c, 'string')}" for c in D.DIFF_INPUT_COLUMNS))
+    pairs = spark.createDataFrame([("b", "a"), ("a", "empty")], "run_id string, previous_run_id string")
+    found = D.diff_run_pairs(D.count_offers(offers), pairs)
+    assert sorted((r.run_id, r.previous_run_id, r.unit_key, r.newly_available, r.no_longer_available, r.absolute_price_change, r.pairs) for r in found.collect()) == [
+        ("b", "a", "gone", False, True, None, 1), ("b", "a", "kept", False, False, 2.0, 2), ("b", "a", "new", True, False, None, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 1 and "LeftAnti" not in plan
+
+
 def test_changes_of_a_small_week(spark):
     """Two companies' changes, worked out by hand."""
     columns = ("company string, market_key string, absolute_price_change double, percent_price_change double, newly_available boolean, "
