@@ -141,8 +141,9 @@ def trade_areas(facilities: DataFrame, km: float = 10.0) -> DataFrame:
 def trade_area_prices(offers: DataFrame, facilities: DataFrame, km: float = 10.0) -> DataFrame:
     """Each company's median price and share of the priced offers in a trade area and run."""
     area = ["run_id", "trade_area"]
-    placed = offers.where("best_visible_price_monthly IS NOT NULL").select("run_id", *SITE, "best_visible_price_monthly").join(
-        trade_areas(facilities, km), SITE)
+    # Stored before they are filtered: a filter on derived columns would derive them again.
+    priced = materialize(offers.select("run_id", *SITE, "best_visible_price_monthly"))
+    placed = priced.where("best_visible_price_monthly IS NOT NULL").join(trade_areas(facilities, km), SITE)
     found = materialize(placed.groupBy(*area, "company").agg(
         F.count_distinct("facility_id").alias("facilities"), F.count("*").alias("units"), F.median("best_visible_price_monthly").alias("median_price")))
     return found.join(found.groupBy(*area).agg(F.sum("units").alias("all_units")), area).select(
