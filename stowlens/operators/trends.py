@@ -14,6 +14,8 @@ from stowlens.session import materialize
 
 PRICE = "best_visible_price_monthly"
 UNIT = ["company", "facility_id", "unit_key"]
+#: Facilities that are sent to every task at most, with the runs that saw each.
+MOST_SENT = 500_000
 
 
 def run_order(runs: DataFrame) -> DataFrame:
@@ -22,8 +24,12 @@ def run_order(runs: DataFrame) -> DataFrame:
 
 
 def unit_prices(offers: DataFrame) -> DataFrame:
-    """Each unit key once per run that lists it, with its lowest price (NULL if it has none)."""
-    return offers.groupBy("run_id", *UNIT).agg(F.min(PRICE).alias("price"))
+    """Each unit key once per run that lists it, with its lowest price (NULL if it has none).
+
+    Offers are dealt out by unit key before they are grouped, as few share one in a run; what
+    follows a key over the runs needs no further shuffle.
+    """
+    return offers.select("run_id", *UNIT, PRICE).repartition(*UNIT).groupBy("run_id", *UNIT).agg(F.min(PRICE).alias("price"))
 
 
 def listing_spells(offers: DataFrame, runs: DataFrame) -> DataFrame:
@@ -33,11 +39,13 @@ def listing_spells(offers: DataFrame, runs: DataFrame) -> DataFrame:
     neither breaks nor lengthens a spell. A key that disappears and returns has several.
     Runs are ordered by ``requested_at``.
     """
-    listed = unit_prices(offers).join(run_order(runs), "run_id")
-    facility = Window.partitionBy("company", "facility_id")
-    visits = listed.select("company", "facility_id", "run_no").distinct().withColumns({
-        "visit": F.row_number().over(facility.orderBy("run_no")), "visits": F.count("*").over(facility)})
-    placed = listed.join(visits, ["company", "facility_id", "run_no"])
+    order = F.broadcast(materialize(run_order(runs)))
+    visits = materialize(offers.select("run_id", "company", "facility_id").distinct().join(order, "run_id").groupBy(
+        "company", "facility_id").agg(F.sort_array(F.collect_list("run_no")).alias("run_nos")))
+    # Where they fit, the facilities go to every task, and the offers stay where they are.
+    visits = F.broadcast(visits) if visits.count() <= MOST_SENT else visits
+    placed = unit_prices(offers).join(order, "run_id").join(visits, ["company", "facility_id"]).withColumns({
+        "visit": F.array_position("run_nos", F.col("run_no")), "visits": F.size("run_nos")}).drop("run_nos")
     # Consecutive visits keep the same distance to the count of the key's own appearances.
     series = F.col("visit") - F.row_number().over(Window.partitionBy(*UNIT).orderBy("visit"))
     return placed.withColumn("series", series).groupBy(*UNIT, "series").agg(

@@ -118,3 +118,8 @@ def test_extraction_health(spark, offers, tables):
     got = rows(trends.extraction_health(*tables, versions))
     number = lambda r: tuple(float(v) if isinstance(v, (int, float)) else v for v in r)
     assert list(map(number, got)) == [number(r) for r in sorted(expected, key=lambda r: repr(r[:2]))]
+
+
+def test_listing_spells_shuffle_offers_once(tables, capsys):
+    trends.listing_spells(*tables).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
