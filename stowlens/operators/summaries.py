@@ -318,8 +318,13 @@ def takeaways(companies: DataFrame, changed: DataFrame, top_premiums: DataFrame)
 
 def unit_price_history(normalized: DataFrame) -> DataFrame:
     """Per run and unit key: how many offers carried the key, the cheapest and dearest
-    visible price, and the key's cohort and market, for price trends per unit."""
-    return normalized.groupBy("run_id", "company", "facility_id", "unit_key").agg(
+    visible price, and the key's cohort and market, for price trends per unit.
+
+    Few offers share a key, so they are dealt out by key before they are grouped: grouping them
+    in each task first would sort nearly all of them there for nothing.
+    """
+    keys = ["run_id", "company", "facility_id", "unit_key"]
+    return normalized.select(*keys, PRICE, "scrape_date", "normalized_unit_type", "market_key").repartition(*keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("offers"),
         F.count(F.col(PRICE)).alias("priced_offers"),
         F.min(PRICE).alias("min_price"),

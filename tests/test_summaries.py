@@ -71,3 +71,11 @@ def test_unit_price_history_matches_pandas(spark):
     out = {r.run_id: r for r in S.unit_price_history(df).collect()}
     assert (out["r1"].offers, out["r1"].priced_offers, out["r1"].min_price, out["r1"].max_price) == (3, 2, 10.0, 12.0)
     assert (out["r2"].offers, out["r2"].min_price) == (1, 11.0)
+
+
+def test_unit_price_history_deals_offers_out_before_grouping(spark, capsys):
+    df = spark.createDataFrame([("r1", "a", "f", "k", 10.0, "small", "M")], "run_id string, company string, facility_id string, unit_key string, "
+                               "best_visible_price_monthly double, normalized_unit_type string, market_key string").withColumn("scrape_date", F.current_date())
+    S.unit_price_history(df).explain()
+    before, after = capsys.readouterr().out.rsplit("Exchange hashpartitioning", 1)
+    assert "Aggregate" in before and "Aggregate" not in after
