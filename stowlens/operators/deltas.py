@@ -49,7 +49,10 @@ def count_offers(normalized: DataFrame, by: list[str] | None = None) -> DataFram
     by = by or []
     keys = [*by, *[c for c in DIFF_INPUT_COLUMNS if c != "scrape_date" and c not in by]]
     dates = [] if "scrape_date" in by else [F.max("scrape_date").alias("scrape_date")]
-    return normalized.groupBy(*keys).agg(*dates, F.count("*").alias(OFFERS))
+    # Few offers are alike, so they are dealt out before they are grouped: a task that groups its
+    # own first would hold nearly all of them. A diff of two runs needs no further shuffle.
+    return normalized.select(*DIFF_INPUT_COLUMNS, *[c for c in by if c not in DIFF_INPUT_COLUMNS]).repartition(
+        "unit_key").groupBy(*keys).agg(*dates, F.count("*").alias(OFFERS))
 
 
 def _side(df: DataFrame, prefix: str, group_cols: list[str]) -> DataFrame:

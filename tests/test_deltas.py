@@ -93,3 +93,9 @@ def test_changed_units_filter(spark):
                [offer("prev", "same", 10.0), offer("prev", "up", 10.0), offer("prev", "tonull", 5.0)])
     kept = sorted(r.unit_key for r in D.changed_units(out).collect())
     assert kept == ["up"]
+
+
+def test_offers_are_dealt_out_before_they_are_counted(spark, capsys):
+    D.count_offers(spark.createDataFrame([offer("cur", "k", 50.0)], NORM_DDL)).explain()
+    before, after = capsys.readouterr().out.rsplit("Exchange hashpartitioning", 1)
+    assert "Aggregate" in before and "Aggregate" not in after
