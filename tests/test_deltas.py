@@ -95,6 +95,15 @@ def test_changed_units_filter(spark):
     assert kept == ["up"]
 
 
+def test_counted_snapshots_give_every_pair(spark):
+    current = [offer("cur", "k", 50.0)] * 3 + [offer("cur", "k", 60.0, date=dt.date(2026, 3, 19)), offer("cur", "new", 5.0), offer("cur", "new", 5.0)]
+    previous = [offer("prev", "k", 50.0), offer("prev", "k", 50.0), offer("prev", "gone", 7.0), offer("prev", "gone", 7.0)]
+    sides = [spark.createDataFrame(rows, NORM_DDL) for rows in (current, previous)]
+    rows = lambda df: sorted(df.collect(), key=repr)
+    counted = D.weekly_deltas(*[D.count_offers(side, ["scrape_date"]) for side in sides], "cur", "prev")
+    assert rows(counted) == rows(D.weekly_deltas(*sides, "cur", "prev")) and counted.count() == 4 * 2 + 2 + 2
+
+
 def test_offers_are_dealt_out_before_they_are_counted(spark, capsys):
     D.count_offers(spark.createDataFrame([offer("cur", "k", 50.0)], NORM_DDL)).explain()
     before, after = capsys.readouterr().out.rsplit("Exchange hashpartitioning", 1)
