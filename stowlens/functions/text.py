Keep generated code small enough for the JVM to compile in normalize_units

Symptom: normalize_units takes about 0.15 ms of CPU time for every offer.
Evidence: Two generated methods had 10,603 and 8,371 bytes. The JVM compiles none above 8,000, so every offer went through its interpreter.
Fix: Clean texts and read promotions and availability before the rates, which spreads the steps over more methods. Search the size once instead of per text, lower-case each text once, and print key numbers with fewer patterns. The largest method now has 5,859 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2769 -> 1647 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 217 -> 118 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14993 -> 8804 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.87 GB, longest task 371 -> 220 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3218 -> 1805 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 298 -> 129 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -92,26 +92,23 @@ def round_scaled_even(x: Column, places: int) -> Column:
 def python_float_text(x: Column) -> Column:
     """Text of a double as Python's str() prints it; NULL and 0 give the empty string.
 
-    Integral values print with a trailing ``.0``. Other values use the shortest
-    round-trip digits: Spark's own double-to-string where Java also prints plain
-    notation (1e-3 to 1e7), and the same digits through an exact decimal where
+    All use the shortest round-trip digits: Spark's own double-to-string where Java also
+    prints plain notation (1e-3 to 1e7), and the same digits through an exact decimal where
     Python prints plain notation but Java would not (1e-4 to 1e-3, 1e7 to 1e16).
     Beyond that both print an exponent, Python's with a sign and two digits or more.
     """
-    java = x.cast("string")
-    for pattern, python in ((r"\.0E", "E"), (r"E(\d)", "e+$1"), ("E-", "e-"), (r"e([+-])(\d)$", "e$10$2")):
-        java = F.regexp_replace(java, pattern, python)
+    java, exponent = x.cast("string"), x.cast("string")
+    for text, python in ((".0E", "E"), ("E", "e+"), ("+-", "-")):
+        exponent = F.replace(exponent, F.lit(text), F.lit(python))
     a = F.abs(x)
-    integral = (x == F.floor(x)) & (a < F.lit(1e16))
     java_plain = (a >= F.lit(1e-3)) & (a < F.lit(1e7))
     python_plain = (a >= F.lit(1e-4)) & (a < F.lit(1e16))
-    via_decimal = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", "")
+    via_decimal = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
     return (
         F.when(x.isNull() | (x == 0), F.lit(""))
-        .when(integral, F.concat(x.cast("decimal(20,0)").cast("string"), F.lit(".0")))
-        .when(java_plain, x.cast("string"))
+        .when(java_plain, java)
         .when(python_plain, via_decimal)
-        .otherwise(java)
+        .otherwise(F.regexp_replace(exponent, r"e-(\d)$", "e-0$1"))
     )
 
 

@@ -115,3 +115,35 @@ def test_each_text_is_cleaned_once(spark):
     plan = N.derive_offer_columns(raw)._jdf.queryExecution().optimizedPlan().toString()
     for text in ("size_text", "unit_label", "feature_text", "price_text"):
         assert plan.count(f"regexp_replace(raw_{text}#") == 1, text
+
+
+def test_generated_code_is_small_enough_to_compile(spark):
+    """The JVM interprets methods of more than 8,000 bytes, at several times the cost of an offer."""
+    raw = spark.createDataFrame([raw_row(raw_size_text="5x10")], RAW_DDL)
+    places = spark.createDataFrame([("stowhouse", "1", None, "Austin", "TX", None)],
+                                   "company string, facility_id string, address string, city string, state string, zip string")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        stages = debug.codegenStringSeq(N.normalize_offers(raw, F.broadcast(places))._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert stages.size() > 0
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
+def test_rules_on_missing_blank_and_mixed_texts(spark):
+    """Made-up offers: sizes are looked for in one text after the other and never across two,
+    and promotions that are missing or blank have no class."""
+    given = [
+        (dict(raw_size_text="Unit 5", raw_unit_label="x 10", raw_feature_text="8x9"), (8.0, 9.0, None, None, False)),
+        (dict(raw_size_text=" ", raw_unit_label="7x8 or 9x9", raw_feature_text="1x1", raw_promo_text=" \t"), (7.0, 8.0, None, None, False)),
+        (dict(raw_promo_text="15%  OFF\u00a0today", raw_availability_text=""), (None, None, "15% OFF today", "discount_15pct", False)),
+        (dict(raw_promo_text="Only 2 left", raw_availability_text=""), (None, None, "Only 2 left", "limited_inventory", True)),
+        (dict(raw_promo_text="Gift"), (None, None, "Gift", "other", False)),
+    ]
+    df = spark.createDataFrame([raw_row(facility_id=str(i), **texts) for i, (texts, _) in enumerate(given)] * 2, RAW_DDL)
+    columns = ("width_ft", "length_ft", "promo_text", "promo_type", "limited_availability_flag")
+    rows = N.derive_offer_columns(df).select("facility_id", *columns).collect()
+    assert len(rows) == 10 and all(tuple(r)[1:] == given[int(r.facility_id)][1] for r in rows)
