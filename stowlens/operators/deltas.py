@@ -41,18 +41,19 @@ CHANGE_FLAGS = ["newly_available", "no_longer_available", "promo_changed", "admi
 OFFERS = "offers"
 
 
-def count_offers(normalized: DataFrame, by: list[str] | None = None) -> DataFrame:
+def count_offers(normalized: DataFrame, by: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """A snapshot with one row for all offers that a diff can't tell apart but by their date,
     and their number in ``offers``. A diff of two such snapshots has one row, with ``pairs``,
     for every set of equal rows that the full diff has. With ``scrape_date`` in ``by``, offers
-    of different dates are told apart too."""
+    of different dates are told apart too. ``partitions`` fixes the number of tasks that count:
+    left to itself, Spark merges them by compressed size, a small part of what counting holds."""
     by = by or []
     keys = [*by, *[c for c in DIFF_INPUT_COLUMNS if c != "scrape_date" and c not in by]]
     dates = [] if "scrape_date" in by else [F.max("scrape_date").alias("scrape_date")]
     # Few offers are alike, so they are dealt out before they are grouped: a task that groups its
     # own first would hold nearly all of them. A diff of two runs needs no further shuffle.
     return normalized.select(*DIFF_INPUT_COLUMNS, *[c for c in by if c not in DIFF_INPUT_COLUMNS]).repartition(
-        "unit_key").groupBy(*keys).agg(*dates, F.count("*").alias(OFFERS))
+        *([partitions] if partitions else []), "unit_key").groupBy(*keys).agg(*dates, F.count("*").alias(OFFERS))
 
 
 def _side(df: DataFrame, prefix: str, group_cols: list[str]) -> DataFrame:

@@ -67,6 +67,17 @@ def test_counted_offers_are_joined_once(spark):
     assert plan.count("Join FullOuter") == 1 and "LeftAnti" not in plan
 
 
+def test_offers_are_counted_in_as_many_tasks_as_asked(spark):
+    """Few compressed bytes don't merge the tasks; missing keys and repeated offers count as before."""
+    columns = ", ".join(f"{c} string" for c in D.DIFF_INPUT_COLUMNS)
+    rows = [tuple(str(i % 40) if c == "unit_key" and i % 40 else None for c in D.DIFF_INPUT_COLUMNS) for i in range(120)]
+    offers = spark.createDataFrame(rows, columns)
+    merged, dealt = D.count_offers(offers), D.count_offers(offers, partitions=7)
+    assert merged.rdd.getNumPartitions() < dealt.rdd.getNumPartitions() == 7
+    assert sorted(map(str, merged.collect())) == sorted(map(str, dealt.collect()))
+    assert [r.offers for r in dealt.collect()] == [3] * 40
+
+
 def test_changes_of_a_small_week(spark):
     """Two companies' changes, worked out by hand."""
     columns = ("company string, market_key string, absolute_price_change double, percent_price_change double, newly_available boolean, "
